@@ -1,0 +1,75 @@
+"""Every query with a SQL statement of its result agrees with DuckDB on the raw tables."""
+
+import pytest
+
+from metrolens.operators import activity, documented, network, profiles, quality, scores
+from metrolens.plans import dashboard, health
+from metrolens.sources import feeds
+from tests.compare import assert_same
+
+CASES = [
+    ("add_calendar", dashboard.add_calendar, activity.ADD_CALENDAR_SQL),
+    ("origin_totals", dashboard.origin_totals, activity.ORIGIN_TOTALS_SQL),
+    ("destination_totals", dashboard.destination_totals, activity.DESTINATION_TOTALS_SQL),
+    ("station_activity", dashboard.station_activity, activity.STATION_ACTIVITY_SQL),
+    ("station_daily_activity", dashboard.station_daily_activity, activity.STATION_DAILY_ACTIVITY_SQL),
+    ("hourly_net_flow", dashboard.hourly_net_flow, activity.HOURLY_NET_FLOW_SQL),
+    ("hourly_median", dashboard.hourly_median, profiles.HOURLY_MEDIAN_SQL),
+    ("typical_day_total", dashboard.typical_day_total, profiles.TYPICAL_DAY_TOTAL_SQL),
+    ("hourly_share_profile", dashboard.hourly_share_profile, profiles.HOURLY_SHARE_PROFILE_SQL),
+    ("station_peak_order", dashboard.station_peak_order, profiles.STATION_PEAK_ORDER_SQL),
+    ("weekday_hour_profile", dashboard.weekday_hour_profile, profiles.WEEKDAY_HOUR_PROFILE_SQL),
+    ("pickup_hotspots", dashboard.pickup_hotspots, scores.PICKUP_HOTSPOTS_SQL),
+    ("directionality", dashboard.directionality, scores.DIRECTIONALITY_SQL),
+    ("pickup_risk", dashboard.pickup_risk, scores.PICKUP_RISK_SQL),
+    ("weekend_intensity", dashboard.weekend_intensity, scores.WEEKEND_INTENSITY_SQL),
+    ("trip_length_proxy", dashboard.trip_length_proxy, scores.TRIP_LENGTH_PROXY_SQL),
+    ("station_base_ridership", dashboard.station_base_ridership, scores.STATION_BASE_RIDERSHIP_SQL),
+    ("revenue_score", dashboard.revenue_score, scores.REVENUE_SCORE_SQL),
+    ("zone_risk_counts", dashboard.zone_risk_counts, scores.ZONE_RISK_COUNTS_SQL),
+    ("hotspot_median", dashboard.hotspot_median, documented.HOTSPOT_MEDIAN_SQL),
+    ("net_directionality", dashboard.net_directionality, documented.NET_DIRECTIONALITY_SQL),
+    ("peakiness_ratio", dashboard.peakiness_ratio, documented.PEAKINESS_RATIO_SQL),
+    ("weekend_avg_ratio", dashboard.weekend_avg_ratio, documented.WEEKEND_AVG_RATIO_SQL),
+    ("peak_pressure", dashboard.peak_pressure, documented.PEAK_PRESSURE_SQL),
+    ("profitability_proxy", dashboard.profitability_proxy, documented.PROFITABILITY_PROXY_SQL),
+    ("station_scorecard", dashboard.station_scorecard, documented.STATION_SCORECARD_SQL),
+    ("linked_stations", dashboard.linked_stations, network.LINKED_STATIONS_SQL),
+    ("station_links_treemap", dashboard.station_links_treemap, network.STATION_LINKS_TREEMAP_SQL),
+    ("od_corridors", dashboard.od_corridors, network.OD_CORRIDORS_SQL),
+    ("top_corridors", dashboard.top_corridors, network.TOP_CORRIDORS_SQL),
+    ("top_linked_stations", dashboard.top_linked_stations, network.TOP_LINKED_STATIONS_SQL),
+    ("corridor_symmetry", dashboard.corridor_symmetry, network.CORRIDOR_SYMMETRY_SQL),
+    ("corridor_daily_trend", dashboard.corridor_daily_trend, network.CORRIDOR_DAILY_TREND_SQL),
+    ("od_station_list", dashboard.od_station_list, network.OD_STATION_LIST_SQL),
+    ("station_list", dashboard.station_list, network.STATION_LIST_SQL),
+    ("station_trend", dashboard.station_trend, network.STATION_TREND_SQL),
+    ("trend_for_station", dashboard.trend_for_station, network.TREND_FOR_STATION_SQL),
+    ("invalid_row_counts", health.invalid_row_counts, quality.INVALID_ROW_COUNTS_SQL),
+    ("duplicate_od_rows", health.duplicate_od_rows, quality.DUPLICATE_OD_ROWS_SQL),
+    ("late_rows_by_date", health.late_rows_by_date, quality.LATE_ROWS_BY_DATE_SQL),
+    ("day_type_disagreements", health.day_type_disagreements, quality.DAY_TYPE_DISAGREEMENTS_SQL),
+    ("coverage_grid", health.coverage_grid, quality.COVERAGE_GRID_SQL),
+    ("od_vs_station_reconciliation", health.od_vs_station_reconciliation, quality.OD_VS_STATION_RECONCILIATION_SQL),
+    ("station_name_mismatch", health.station_name_mismatch, quality.STATION_NAME_MISMATCH_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_dirty_copy(spark, name, job, sql):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same(job(spark, odd), odd, sql)
+
+
+def test_ingest_rules_match_reference_sql(spark, sf001):
+    from metrolens.plans import tables
+
+    assert_same(tables.clean_od_all_dates(spark, sf001), sf001, feeds.INGEST_OD_HOURLY_SQL)
+    assert_same(tables.clean_station_all_dates(spark, sf001), sf001, feeds.INGEST_STATION_HOURLY_SQL)

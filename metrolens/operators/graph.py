@@ -115,4 +115,6 @@ def flow_rank(
         ranks = nxt
         if change[0] <= tolerance * change[1]:
             break
-    return with_position(ranks, [F.desc("rank"), F.asc("station")])
+    # Scores that differ only by floating-point noise count as ties, broken by name.
+    ranked = with_position(ranks.withColumn("_key", F.round("rank", 14)), [F.desc("_key"), F.asc("station")])
+    return ranked.drop("_key")

@@ -5,6 +5,11 @@ the rows are range-partitioned and sorted instead (a distributed sort); each row
 its partition and its place inside it from ``monotonically_increasing_id``, and a table with
 one row per partition (its row count) turns those into global offsets. That table is bounded
 by the number of partitions, so broadcasting it is safe at any data size.
+
+The sorted, numbered rows are checkpointed to the shared checkpoint folder before they are
+counted. Range partitioning samples its input to pick partition bounds; without the
+checkpoint the counting branch could re-sample and pick other bounds than the numbering
+branch, and positions would no longer line up.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metrolens.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -21,8 +28,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     Callers end ``order`` with a unique key (usually the station name) so ties are broken
     the same way on every run.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
+    shared_dir(df.sparkSession)
+    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    ordered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

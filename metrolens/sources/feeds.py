@@ -209,14 +209,27 @@ def window_rows(clean: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return clean.where(in_window(F.col("date"), cfg.start, cfg.end))
 
 
+def window_text_filter(text: Column, cfg: Config = DEFAULT) -> Column:
+    """A test on the raw date text that every valid in-window row passes.
+
+    Valid texts have a fixed width, so their string order is their date order within each
+    separator. Unlike the parsed date, this comparison reaches the Parquet reader, which
+    skips row groups whose date texts all lie outside the window.
+    """
+    slash_start, slash_end = cfg.start.replace("-", "/"), cfg.end.replace("-", "/")
+    return text.between(cfg.start, cfg.end) | text.between(slash_start, slash_end)
+
+
 def od_rows(spark: SparkSession, od_path: str, cfg: Config = DEFAULT) -> DataFrame:
     """Valid OD rows in the analysis window, straight from a raw feed table."""
-    return window_rows(clean_od(read_raw_od(spark, od_path)), cfg).drop("source_file", "loaded_at")
+    raw = read_raw_od(spark, od_path).where(window_text_filter(F.col("service_date"), cfg))
+    return window_rows(clean_od(raw), cfg).drop("source_file", "loaded_at")
 
 
 def station_rows(spark: SparkSession, station_path: str, cfg: Config = DEFAULT) -> DataFrame:
     """Valid station rows in the analysis window, straight from a raw feed table."""
-    return window_rows(clean_station(read_raw_station(spark, station_path)), cfg).drop("source_file", "loaded_at")
+    raw = read_raw_station(spark, station_path).where(window_text_filter(F.col("service_date"), cfg))
+    return window_rows(clean_station(raw), cfg).drop("source_file", "loaded_at")
 
 
 # DuckDB statements that state the same validation rules, used as test references.

@@ -20,16 +20,48 @@ WEEKDAY = "Weekday"
 WEEKEND = "Weekend"
 
 
-def parse_service_date(text: Column) -> Column:
-    """Date of a raw service-date text, or NULL when it is not a real calendar date.
+def _date_fields(text: Column) -> tuple[Column, Column, Column, Column]:
+    """(is a real date text, year, month, day) of a raw service-date text."""
+    sep = F.substring(text, 5, 1)
+    shaped = (
+        (F.length(text) == 10)
+        & sep.isin("-", "/")
+        & (F.substring(text, 8, 1) == sep)
+        & (F.translate(text, "0123456789", "") == F.concat(sep, sep))
+    )
+    y = F.substring(text, 1, 4).try_cast("int")
+    m = F.substring(text, 6, 2).try_cast("int")
+    d = F.substring(text, 9, 2).try_cast("int")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = (
+        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(m.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    real = shaped & (y >= 1) & m.between(1, 12) & (d >= 1) & (d <= month_days)
+    return real, y, m, d
 
-    The text must match the layout exactly (no trimming). Strict parsing rejects
-    impossible days such as 2025-09-31.
+
+def is_date_text(text: Column) -> Column:
+    """True when the text is exactly ``DATE_TEXT_PATTERN`` (no trimming) and names a real day.
+
+    Plain arithmetic on substrings rather than a regular expression and a date formatter:
+    it runs on every raw row, so it has to be cheap.
     """
-    return F.when(
-        text.rlike(DATE_TEXT_PATTERN),
-        F.try_to_date(F.translate(text, "/", "-"), "yyyy-MM-dd"),
-    )
+    return F.coalesce(_date_fields(text)[0], F.lit(False))
+
+
+def date_of_valid_text(text: Column) -> Column:
+    """The date of a text already known to pass ``is_date_text``."""
+    _, y, m, d = _date_fields(text)
+    return F.make_date(y, m, d)
+
+
+def parse_service_date(text: Column) -> Column:
+    """Date of a raw service-date text, or NULL when it is not a real calendar date
+    (so 2025-09-31 and 2025-8-5 are NULL)."""
+    real, y, m, d = _date_fields(text)
+    return F.when(real, F.make_date(y, m, d))
 
 
 def weekday_number(date: Column) -> Column:

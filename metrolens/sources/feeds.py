@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrolens.config import DEFAULT, Config
-from metrolens.functions.calendar import day_type, in_window, parse_service_date
+from metrolens.functions.calendar import date_of_valid_text, day_type, in_window, is_date_text, parse_service_date
 
 RAW_OD_SCHEMA = T.StructType(
     [
@@ -135,9 +135,8 @@ def _present(name: Column) -> Column:
 
 def od_reject_reason(raw: DataFrame) -> Column:
     """First validation rule an OD row breaks, or NULL for a valid row."""
-    date = parse_service_date(raw["service_date"])
     return (
-        F.when(date.isNull(), F.lit(BAD_DATE))
+        F.when(~is_date_text(raw["service_date"]), F.lit(BAD_DATE))
         .when(raw["hour"].isNull(), F.lit(MISSING_HOUR))
         .when(~(_present(raw["origin_station"]) & _present(raw["destination_station"])), F.lit(MISSING_STATION))
         .when(~whole_count(raw["ridership"]), F.lit(BAD_RIDERSHIP))
@@ -146,9 +145,8 @@ def od_reject_reason(raw: DataFrame) -> Column:
 
 def station_reject_reason(raw: DataFrame) -> Column:
     """First validation rule a station row breaks, or NULL. The hour is optional here."""
-    date = parse_service_date(raw["service_date"])
     return (
-        F.when(date.isNull(), F.lit(BAD_DATE))
+        F.when(~is_date_text(raw["service_date"]), F.lit(BAD_DATE))
         .when(~_present(raw["station"]), F.lit(MISSING_STATION))
         .when(~whole_count(raw["ridership"]), F.lit(BAD_RIDERSHIP))
     )
@@ -156,9 +154,8 @@ def station_reject_reason(raw: DataFrame) -> Column:
 
 def clean_od(raw: DataFrame) -> DataFrame:
     """Valid OD rows, typed: one output row per valid raw row, repeats kept, any date."""
-    date = parse_service_date(F.col("service_date"))
     valid = (
-        date.isNotNull()
+        is_date_text(F.col("service_date"))
         & F.col("hour").isNotNull()
         & _present(F.col("origin_station"))
         & _present(F.col("destination_station"))
@@ -167,7 +164,7 @@ def clean_od(raw: DataFrame) -> DataFrame:
     return (
         raw.where(valid)
         .select(
-            date.alias("date"),
+            date_of_valid_text(F.col("service_date")).alias("date"),
             F.col("hour"),
             F.col("origin_station").alias("from_station"),
             F.col("destination_station").alias("to_station"),
@@ -182,12 +179,11 @@ def clean_od(raw: DataFrame) -> DataFrame:
 
 def clean_station(raw: DataFrame) -> DataFrame:
     """Valid station rows, typed; a NULL hour is kept."""
-    date = parse_service_date(F.col("service_date"))
-    valid = date.isNotNull() & _present(F.col("station")) & whole_count(F.col("ridership"))
+    valid = is_date_text(F.col("service_date")) & _present(F.col("station")) & whole_count(F.col("ridership"))
     return (
         raw.where(valid)
         .select(
-            date.alias("date"),
+            date_of_valid_text(F.col("service_date")).alias("date"),
             F.col("hour"),
             F.col("station"),
             F.col("ridership").cast("bigint").alias("ridership"),
@@ -210,11 +206,12 @@ def window_rows(clean: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def window_text_filter(text: Column, cfg: Config = DEFAULT) -> Column:
-    """A test on the raw date text that every valid in-window row passes.
+    """The analysis window tested on the raw date text; exact for valid date texts.
 
     Valid texts have a fixed width, so their string order is their date order within each
     separator. Unlike the parsed date, this comparison reaches the Parquet reader, which
-    skips row groups whose date texts all lie outside the window.
+    skips row groups whose date texts all lie outside the window, and it spares parsing the
+    date of rows outside the window.
     """
     slash_start, slash_end = cfg.start.replace("-", "/"), cfg.end.replace("-", "/")
     return text.between(cfg.start, cfg.end) | text.between(slash_start, slash_end)
@@ -223,13 +220,13 @@ def window_text_filter(text: Column, cfg: Config = DEFAULT) -> Column:
 def od_rows(spark: SparkSession, od_path: str, cfg: Config = DEFAULT) -> DataFrame:
     """Valid OD rows in the analysis window, straight from a raw feed table."""
     raw = read_raw_od(spark, od_path).where(window_text_filter(F.col("service_date"), cfg))
-    return window_rows(clean_od(raw), cfg).drop("source_file", "loaded_at")
+    return clean_od(raw).drop("source_file", "loaded_at")
 
 
 def station_rows(spark: SparkSession, station_path: str, cfg: Config = DEFAULT) -> DataFrame:
     """Valid station rows in the analysis window, straight from a raw feed table."""
     raw = read_raw_station(spark, station_path).where(window_text_filter(F.col("service_date"), cfg))
-    return window_rows(clean_station(raw), cfg).drop("source_file", "loaded_at")
+    return clean_station(raw).drop("source_file", "loaded_at")
 
 
 # DuckDB statements that state the same validation rules, used as test references.

@@ -72,12 +72,14 @@ def flow_rank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 500,
+    check_every: int = 3,
 ) -> DataFrame:
     """PageRank of every node over weighted directed edges ``src``, ``dst``, ``w``.
 
     r(b) = (1 - d) / N + d * (sum_a r(a) * w(a, b) / W(a) + D / N), where W(a) is a's
-    outgoing weight and D the score held by nodes without outgoing weight. Rounds stop when
-    the largest change of a score falls below ``tolerance`` times the smallest score.
+    outgoing weight and D the score held by nodes without outgoing weight. Every
+    ``check_every`` rounds the scores are checkpointed and the rounds stop once the largest
+    change of a score in one round falls below ``tolerance`` times the smallest score.
     """
     stations = nodes.select("station").distinct().checkpoint()
     n = stations.count()
@@ -89,24 +91,25 @@ def flow_rank(
     )
     sinks = stations.join(out_weight.withColumnRenamed("src", "station"), "station", "left_anti").checkpoint()
     ranks = stations.select("station", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
+    for done in range(1, max_rounds + 1):
         flow = (
             moves.join(ranks.withColumnRenamed("station", "src"), "src")
             .groupBy(F.col("dst").alias("station"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
         dangling = sinks.join(ranks, "station").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        nxt = (
-            stations.join(flow, "station", "left")
-            .select(
-                "station",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / F.lit(float(n)))
-                ).alias("rank"),
-            )
-            .checkpoint()
+        nxt = stations.join(flow, "station", "left").select(
+            "station",
+            (
+                F.lit((1.0 - damping) / n)
+                + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / F.lit(float(n)))
+            ).alias("rank"),
         )
+        if done % check_every:
+            ranks = nxt
+            continue
+        # Every few rounds: cut the lineage and test convergence on the last step.
+        nxt = nxt.checkpoint()
         change = (
             nxt.join(ranks.withColumnRenamed("rank", "before"), "station")
             .agg(F.max(F.abs(F.col("rank") - F.col("before"))), F.min("rank"))

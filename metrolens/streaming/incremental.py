@@ -68,7 +68,7 @@ def run_incremental_ingest(
     spark: SparkSession,
     raw: DataFrame,
     out_dir: str,
-    deliveries_per_commit: int = 32,
+    deliveries_per_commit: int = 50,
     max_deliveries: int | None = None,
 ) -> int:
     """Ingest unfinished deliveries in arrival order; return how many were ingested.

@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four digits, a separator, two digits, the same separator, two digits; separator '-' or '/'.
-DATE_TEXT_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z"
+# The same shapes without a back-reference, which the regular expression engine checks faster.
+_DATE_SHAPES = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z|^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 # English three-letter weekday names, Monday first.
 WEEKDAY_LABELS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -22,13 +24,7 @@ WEEKEND = "Weekend"
 
 def _date_fields(text: Column) -> tuple[Column, Column, Column, Column]:
     """(is a real date text, year, month, day) of a raw service-date text."""
-    sep = F.substring(text, 5, 1)
-    shaped = (
-        (F.length(text) == 10)
-        & sep.isin("-", "/")
-        & (F.substring(text, 8, 1) == sep)
-        & (F.translate(text, "0123456789", "") == F.concat(sep, sep))
-    )
+    shaped = text.rlike(_DATE_SHAPES)
     y = F.substring(text, 1, 4).try_cast("int")
     m = F.substring(text, 6, 2).try_cast("int")
     d = F.substring(text, 9, 2).try_cast("int")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.config import DEFAULT, Config
-from metrolens.functions.calendar import day_type, in_window, midnight_after, parse_service_date
+from metrolens.functions.calendar import date_of_valid_text, day_type, in_window, midnight_after
 from metrolens.functions.text import name_key
 from metrolens.sources.feeds import (
     CLEAN_OD_SQL,
@@ -60,14 +60,18 @@ def late_rows_by_date(clean_od: DataFrame, lag_days: int = 2) -> DataFrame:
     )
 
 
+# White space removed from both ends of a delivered label before it is compared.
+_LABEL_BLANKS = " \t\n\r\f\u000b"
+
+
 def _label_outcomes(raw: DataFrame, reason, feed: str) -> DataFrame:
-    derived = day_type(parse_service_date(F.col("service_date")))
-    label = F.col("day_type")
-    stripped = F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
-    outcome = F.when(label.isNull(), F.lit("missing")).when(stripped != F.lower(derived), F.lit("differs"))
-    return raw.where(reason.isNull()).select(
-        F.lit(feed).alias("feed"), derived.alias("derived"), outcome.alias("outcome")
+    valid = raw.where(reason.isNull()).select(
+        day_type(date_of_valid_text(F.col("service_date"))).alias("derived"), "day_type"
     )
+    label = F.col("day_type")
+    stripped = F.lower(F.trim(label, F.lit(_LABEL_BLANKS)))
+    outcome = F.when(label.isNull(), F.lit("missing")).when(stripped != F.lower(F.col("derived")), F.lit("differs"))
+    return valid.select(F.lit(feed).alias("feed"), "derived", outcome.alias("outcome"))
 
 
 def day_type_disagreements(raw_od: DataFrame, raw_station: DataFrame) -> DataFrame:

@@ -229,6 +229,9 @@ def test_invalid_rows_are_rejected(spark):
         ("2025/08/05", 8, "X", "Y", 1.0),
         ("2025-08/05", 8, "X", "Y", 1.0),
         (" 2025-08-05", 8, "X", "Y", 1.0),
+        ("2025-08-05\n", 8, "X", "Y", 1.0),
+        ("2025-08-05 ", 8, "X", "Y", 1.0),
+        ("2024-02-30", 8, "X", "Y", 1.0),
         ("2025-08-05", None, "X", "Y", 1.0),
         ("2025-08-05", 8, "", "Y", 1.0),
         ("2025-08-05", 8, "X", None, 1.0),

@@ -73,6 +73,12 @@ def share_heatmap(spark: SparkSession, data_dir: str, day_type: str = "Weekday",
     return profiles.share_heatmap(profile, profiles.station_peak_order(profile, cfg), day_type)
 
 
+def station_hour_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float = 3.5, cfg: Config = DEFAULT
+) -> DataFrame:
+    return profiles.station_hour_anomalies(tables.activity(spark, data_dir, cfg), threshold)
+
+
 def weekday_hour_profile(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return profiles.weekday_hour_profile(tables.activity(spark, data_dir, cfg))
 

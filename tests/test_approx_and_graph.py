@@ -194,3 +194,22 @@ def test_clusters_assign_each_station_to_its_nearest_centre(spark, sf001):
         d = {c: np.linalg.norm(vectors[r.station] - ctr) for c, ctr in centres.items()}
         assert d[r.cluster] <= min(d.values()) + 1e-6
         assert r.distance == pytest.approx(d[r.cluster], abs=1e-6)
+
+
+def test_anomalies_match_a_direct_computation(spark, sf001, cells):
+    groups = defaultdict(list)
+    for rows in cells.values():
+        for c in rows:
+            groups[(c.station, c.day_type, c.hour)].append(c)
+    expected = set()
+    for group in groups.values():
+        values = np.array([c.total_r for c in group], dtype=float)
+        med = float(np.median(values))
+        mad = float(np.median(np.abs(values - med)))
+        if mad > 0:
+            for c in group:
+                z = (c.total_r - med) / (1.4826 * mad)
+                if abs(z) > 3.5:
+                    expected.add((c.station, c.date, c.hour, round(z, 9)))
+    got = {(r.station, r.date, r.hour, round(r.z, 9)) for r in dashboard.station_hour_anomalies(spark, sf001).collect()}
+    assert got == expected and len(got) > 0

@@ -35,12 +35,41 @@ def destination_totals(od: DataFrame) -> DataFrame:
     return _cells(od, "to_station")
 
 
-def station_activity(od: DataFrame) -> DataFrame:
-    """Boardings plus alightings per (station, date, hour); a self-trip adds twice."""
+def station_activity(od: DataFrame, with_departures: bool = False) -> DataFrame:
+    """Boardings plus alightings per (station, date, hour); a self-trip adds twice.
+
+    With ``with_departures`` each cell also carries ``dep_sum`` (ridership of the rows
+    leaving the station) and ``dep_rows`` (how many such rows), from the same scan and
+    shuffle. They give the trip-length proxy and the net inflow without another pass over
+    the OD rows.
+    """
+    if not with_departures:
+        ends = od.select(
+            F.explode(F.array("from_station", "to_station")).alias("station"), "date", "hour", "ridership"
+        )
+        return _cells(ends, "station")
     ends = od.select(
-        F.explode(F.array("from_station", "to_station")).alias("station"), "date", "hour", "ridership"
+        F.explode(
+            F.array(
+                F.struct(F.col("from_station").alias("station"), F.lit(True).alias("leaving")),
+                F.struct(F.col("to_station").alias("station"), F.lit(False).alias("leaving")),
+            )
+        ).alias("end"),
+        "date",
+        "hour",
+        "ridership",
+    )
+    leaving = F.col("end.leaving")
+    return (
+        ends.groupBy(F.col("end.station").alias("station"), "date", "hour")
+        .agg(
+            F.sum("ridership").alias("total_r"),
+            F.coalesce(F.sum(F.when(leaving, F.col("ridership"))), F.lit(0)).alias("dep_sum"),
+            F.count(F.when(leaving, F.lit(1))).alias("dep_rows"),
+        )
+        .withColumn("day_type", day_type(F.col("date")))
+        .select(*ACTIVITY_COLUMNS, "dep_sum", "dep_rows")
     )
-    return _cells(ends, "station")
 
 
 def station_daily_activity(activity: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ def station_scorecard(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Co
     """Every headline metric of a station side by side, one row per activity station.
 
     The activity-based metrics come from one grouped pass; the net flow and the revenue
-    score are one row per station and are matched by exact name.
+    score are one row per station and are matched by exact name. With departure sums on the
+    activity cells the OD rows are scanned once for the whole table.
     """
     stats = station_stats(activity, cfg)
     hot = stats.select("station", F.when(F.col("peak_cells") > 0, F.col("peak_mean")).alias("peak_load"))
@@ -116,7 +117,10 @@ def station_scorecard(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Co
     risks = risk_values(stats, cfg).select("station", "peakness", "risk")
     wis = weekend_values(stats, cfg).select("station", "wis")
     med = stats.select("station", F.when(F.col("peak_cells") > 0, F.col("peak_median")).alias("hotspot_score"))
-    net = net_directionality(od, cfg).select("station", "net")
+    if "dep_sum" in activity.columns:
+        net = stats.select("station", "net")
+    else:
+        net = net_directionality(od, cfg).select("station", "net")
     revenue = revenue_values(st, od, activity, cfg).select("station", "score")
     return (
         hot.join(zones, "station")

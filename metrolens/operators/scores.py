@@ -29,7 +29,20 @@ def station_stats(activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     peak = hour.isin(*cfg.peak_hours)
     weekend = F.col("day_type") == F.lit(WEEKEND)
     weekday = F.col("day_type") == F.lit(WEEKDAY)
+    extra = []
+    if "dep_sum" in activity.columns:
+        # Arrivals minus departures of a cell is total_r - 2 * dep_sum.
+        inflow = r - F.lit(2) * F.col("dep_sum")
+        extra = [
+            F.sum("dep_sum").alias("dep_sum"),
+            F.sum("dep_rows").alias("dep_rows"),
+            (
+                zero_if_null(F.sum(F.when(hour.isin(*cfg.am_hours), inflow)))
+                - zero_if_null(F.sum(F.when(hour.isin(*cfg.pm_hours), inflow)))
+            ).alias("net"),
+        ]
     return activity.groupBy("station").agg(
+        *extra,
         F.count(F.when(peak, F.lit(1))).alias("peak_cells"),
         F.avg(F.when(peak, r)).alias("peak_mean"),
         F.avg(F.when(peak & weekend, r)).alias("weekend_peak_mean"),
@@ -151,13 +164,23 @@ def revenue_values(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Confi
     """base * (avg_len + 1) * (wis + offset) for the stations of the station feed.
 
     The weekend score is rescaled over all activity stations before it is matched by name.
+    When ``activity`` carries departure sums the trip-length proxy comes from it, so the OD
+    rows are scanned once.
     All three inputs are one row per station; adaptive execution broadcasts them when their
     measured size allows and falls back to a sort-merge join otherwise.
     """
-    wis = weekend_values(station_stats(activity, cfg), cfg).select("station", "wis")
+    stats = station_stats(activity, cfg)
+    wis = weekend_values(stats, cfg).select("station", "wis")
+    if "dep_sum" in activity.columns:
+        # Mean ridership of the rows leaving each station, from the activity cells.
+        trip_len = stats.where(F.col("dep_rows") > 0).select(
+            "station", (F.col("dep_sum").cast("double") / F.col("dep_rows").cast("double")).alias("avg_len")
+        )
+    else:
+        trip_len = trip_length_proxy(od)
     joined = (
         station_base_ridership(st)
-        .join(trip_length_proxy(od), "station", "left")
+        .join(trip_len, "station", "left")
         .join(wis, "station", "left")
         .select(
             "station",

@@ -109,7 +109,8 @@ def station_base_ridership(spark: SparkSession, data_dir: str, cfg: Config = DEF
 
 def revenue_score(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     od = tables.od(spark, data_dir, cfg)
-    return scores.revenue_score(tables.st(spark, data_dir, cfg), od, act.station_activity(od), cfg)
+    activity = act.station_activity(od, with_departures=True)
+    return scores.revenue_score(tables.st(spark, data_dir, cfg), od, activity, cfg)
 
 
 def zone_risk_counts(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -142,7 +143,8 @@ def profitability_proxy(spark: SparkSession, data_dir: str, cfg: Config = DEFAUL
 
 def station_scorecard(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     od = tables.od(spark, data_dir, cfg)
-    return documented.station_scorecard(tables.st(spark, data_dir, cfg), od, act.station_activity(od), cfg)
+    activity = act.station_activity(od, with_departures=True)
+    return documented.station_scorecard(tables.st(spark, data_dir, cfg), od, activity, cfg)
 
 
 def linked_stations(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:

@@ -106,7 +106,8 @@ def revenue_score(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write the ranked revenue table and return it."""
     path = f"{out_dir or job_dir(spark, data_dir, 'results')}/revenue_score"
     od = tables.od(spark, data_dir, cfg)
-    write_table(scores.revenue_score(tables.st(spark, data_dir, cfg), od, act.station_activity(od), cfg), path)
+    activity = act.station_activity(od, with_departures=True)
+    write_table(scores.revenue_score(tables.st(spark, data_dir, cfg), od, activity, cfg), path)
     return read_table(spark, path)
 
 
@@ -126,9 +127,9 @@ def publish_dashboard_results(
     )
     od = window_rows(od_all, cfg).drop("source_file", "loaded_at")
     st = window_rows(st_all, cfg).drop("source_file", "loaded_at")
-    write_table(act.station_activity(od), f"{out}/station_activity")
+    write_table(act.station_activity(od, with_departures=True), f"{out}/station_activity")
     activity = read_table(spark, f"{out}/station_activity")
-    profile = profiles.hourly_share_profile(activity)
+    profile = profiles.hourly_share_profile(activity.drop("dep_sum", "dep_rows"))
     write_table(profile, f"{out}/results/hourly_share_profile")
     profile = read_table(spark, f"{out}/results/hourly_share_profile")
     results = {

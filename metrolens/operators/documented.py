@@ -17,7 +17,6 @@ from metrolens.operators.ranking import with_position, with_position_in_groups
 from metrolens.operators.scores import (
     REVENUE_INPUTS_SQL,
     STATS_SQL,
-    hotspot_values,
     revenue_values,
     risk_values,
     station_base_ridership,

@@ -8,7 +8,6 @@ rows, per feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrolens.config import DEFAULT, Config

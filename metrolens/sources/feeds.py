@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrolens.config import DEFAULT, Config
-from metrolens.functions.calendar import date_of_valid_text, day_type, in_window, is_date_text, parse_service_date
+from metrolens.functions.calendar import date_of_valid_text, day_type, in_window, is_date_text
 
 RAW_OD_SCHEMA = T.StructType(
     [

@@ -56,19 +56,19 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql):
+def test_matches_expected_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_dirty_copy(spark, name, job, sql):
+def test_matches_expected_sql_on_dirty_copy(spark, name, job, sql):
     import os
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, odd), odd, sql)
 
 
-def test_ingest_rules_match_reference_sql(spark, sf001):
+def test_ingest_rules_match_expected_sql(spark, sf001):
     from metrolens.plans import tables
 
     assert_same(tables.clean_od_all_dates(spark, sf001), sf001, feeds.INGEST_OD_HOURLY_SQL)

@@ -61,7 +61,7 @@ def test_publish_writes_each_result_as_its_query_returns_it(spark, sf0001):
     assert again == counts
 
 
-def test_fixes_match_reference_and_rerun_changes_nothing(spark, sf001):
+def test_fixes_match_expected_sql_and_rerun_changes_nothing(spark, sf001):
     out = fresh_dir()
     fixed = corrections.apply_od_fixes(spark, sf001, out)
     assert_same(fixed, sf001, fix_ops.APPLY_OD_FIXES_SQL)
@@ -107,7 +107,7 @@ def test_refresh_rewrites_only_touched_dates(spark, sf001):
     assert rows(refreshed.where(~F.col("date").isin(list(touched))).select(*expected.columns)) == rows(expected)
 
 
-def test_refresh_job_matches_reference(spark, sf001):
+def test_refresh_job_matches_expected_sql(spark, sf001):
     refreshed = corrections.refresh_activity_after_fixes(spark, sf001, fresh_dir())
     assert_same(refreshed, sf001, fix_ops.REFRESH_ACTIVITY_AFTER_FIXES_SQL)
 

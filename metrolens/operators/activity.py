@@ -97,7 +97,7 @@ def hourly_net_flow(od: DataFrame) -> DataFrame:
     return flows.withColumn("net", F.col("arrivals") - F.col("departures"))
 
 
-# Test references in DuckDB SQL over the raw feed views.
+# Expected results stated as DuckDB SQL over the raw feed views, used by the tests.
 ACTIVITY_SQL = f"""{CLEAN_OD_SQL},
 activity AS (
   SELECT station, {DUCKDB_DAY_TYPE.format(d='date')} AS day_type, hour, date, CAST(SUM(ridership) AS BIGINT) AS total_r

@@ -134,7 +134,7 @@ def station_scorecard(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Co
     )
 
 
-# Test references in DuckDB SQL over the raw feed views.
+# Expected results stated as DuckDB SQL over the raw feed views, used by the tests.
 HOTSPOT_MEDIAN_SQL = f"""WITH {STATS_SQL}
 SELECT station, peak_median AS hotspot_score,
   CAST(ROW_NUMBER() OVER (ORDER BY peak_median DESC, station) AS INTEGER) AS position

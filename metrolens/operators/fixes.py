@@ -69,7 +69,7 @@ def apply_fixes(facts: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.select(*CLEAN_OD_COLUMNS).unionByName(replaced.select(*CLEAN_OD_COLUMNS))
 
 
-# Test reference in DuckDB SQL over the raw feed views.
+# Expected result stated as DuckDB SQL over the raw feed views, used by the tests.
 APPLY_OD_FIXES_SQL = f"""WITH {CLEAN_OD_SQL},
 fx AS (
   SELECT {DUCKDB_DATE_EXPR.format(c='service_date')} AS date, hour, origin_station AS from_station,

@@ -124,7 +124,7 @@ def trend_for_station(st: DataFrame, station: str) -> DataFrame:
     )
 
 
-# Test references in DuckDB SQL over the raw feed views.
+# Expected results stated as DuckDB SQL over the raw feed views, used by the tests.
 OD_CORRIDORS_SQL = f"""WITH {CLEAN_OD_SQL}
 SELECT from_station, to_station, CAST(SUM(ridership) AS BIGINT) AS total FROM od GROUP BY from_station, to_station"""
 

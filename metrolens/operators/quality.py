@@ -155,7 +155,7 @@ def station_name_mismatch(od_names: DataFrame, station_names: DataFrame) -> Data
     return matched.groupBy("station", "in_od").agg(F.min("candidate").alias("near_match"))
 
 
-# Test references in DuckDB SQL over the raw feed views.
+# Expected results stated as DuckDB SQL over the raw feed views, used by the tests.
 _DATE = DUCKDB_DATE_EXPR.format(c="service_date")
 _BAD_COUNT = "ridership IS NULL OR isnan(ridership) OR ridership < 0 OR ridership <> floor(ridership)"
 

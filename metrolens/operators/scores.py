@@ -206,7 +206,7 @@ def zone_risk_counts(activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return zones.join(risks, "station").groupBy("category", "risk").agg(F.count(F.lit(1)).alias("stations"))
 
 
-# Test references in DuckDB SQL over the raw feed views.
+# Expected results stated as DuckDB SQL over the raw feed views, used by the tests.
 STATS_SQL = f"""{ACTIVITY_SQL},
 stats AS (
   SELECT station,

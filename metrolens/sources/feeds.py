@@ -229,7 +229,7 @@ def station_rows(spark: SparkSession, station_path: str, cfg: Config = DEFAULT)
     return clean_station(raw).drop("source_file", "loaded_at")
 
 
-# DuckDB statements that state the same validation rules, used as test references.
+# DuckDB statements of the same validation rules, used by the tests.
 # They expect the raw tables as views named od_hourly, station_hourly and od_fixes.
 DUCKDB_DATE_EXPR = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -83,6 +83,8 @@ def flow_rank(
     """
     stations = nodes.select("station").distinct().checkpoint()
     n = stations.count()
+    if n == 0:
+        return stations.select("station", F.lit(0.0).alias("rank"), F.lit(0).alias("position"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     moves = (
         weights.join(out_weight, "src")

@@ -89,3 +89,29 @@ def test_row_order_and_partitioning_change_nothing(spark, rows, parts):
     a = sorted(tuple(r) for r in scores.directionality(act.station_activity(base)).collect())
     b = sorted(tuple(r) for r in scores.directionality(act.station_activity(shuffled)).collect())
     assert a == b
+
+
+def test_empty_feeds_give_empty_results(spark):
+    from metrolens.operators import approx, graph, quality
+    from metrolens.sources.feeds import RAW_STATION_SCHEMA, clean_station
+
+    od = window_rows(clean_od(raw_od_frame(spark, []))).drop("source_file", "loaded_at")
+    st = window_rows(clean_station(spark.createDataFrame([], RAW_STATION_SCHEMA))).drop("source_file", "loaded_at")
+    activity = act.station_activity(od)
+    results = [
+        activity,
+        profiles.hourly_share_profile(activity),
+        scores.pickup_hotspots(activity),
+        scores.weekend_intensity(activity),
+        scores.revenue_score(st, od, activity),
+        documented.station_scorecard(st, od, activity),
+        network.top_corridors(od),
+        network.od_station_list(od),
+        approx.approx_activity_quantiles(activity),
+        quality.od_vs_station_reconciliation(od, st),
+        graph.flow_rank(od.select(F.col("from_station").alias("station")), od.select(
+            F.col("from_station").alias("src"), F.col("to_station").alias("dst"), F.col("ridership").alias("w"))),
+    ]
+    for df in results:
+        assert df.count() == 0
+    assert quality.coverage_grid(od, st).count() == 61 * 24

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrolens.config import DEFAULT, Config
 from metrolens.operators.ranking import top_per_group, with_position
 from metrolens.sources.feeds import CLEAN_OD_SQL, CLEAN_STATION_SQL
 
@@ -78,6 +79,38 @@ def corridor_symmetry(od: DataFrame) -> DataFrame:
     return sums.withColumn("imbalance", imbalance)
 
 
+def corridor_peak_shift(od: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Morning and evening direction of every pair of different stations, and how it flips.
+
+    For the unordered pair (a, b), a the smaller name: am_bias = (AM a->b - AM b->a) /
+    (AM a->b + AM b->a), pm_bias likewise for the evening rush, each NULL without riders in
+    that rush. shift = am_bias - pm_bias lies in [-2, 2]; near +2 the pair is a commuter
+    corridor that carries riders from a to b in the morning and back in the evening, near -2
+    the other way round. One grouped pass over the rows, keyed by the unordered pair.
+    """
+    pairs = od.where(F.col("from_station") != F.col("to_station"))
+    a = F.least("from_station", "to_station")
+    b = F.greatest("from_station", "to_station")
+    forward = F.col("from_station") == a
+    am, pm, r = F.col("hour").isin(*cfg.am_hours), F.col("hour").isin(*cfg.pm_hours), F.col("ridership")
+    sums = pairs.groupBy(a.alias("station_a"), b.alias("station_b")).agg(
+        F.coalesce(F.sum(F.when(am & forward, r)), F.lit(0)).alias("am_a_to_b"),
+        F.coalesce(F.sum(F.when(am & ~forward, r)), F.lit(0)).alias("am_b_to_a"),
+        F.coalesce(F.sum(F.when(pm & forward, r)), F.lit(0)).alias("pm_a_to_b"),
+        F.coalesce(F.sum(F.when(pm & ~forward, r)), F.lit(0)).alias("pm_b_to_a"),
+    )
+
+    def bias(ab: str, ba: str):
+        both = F.col(ab) + F.col(ba)
+        return F.when(both != 0, (F.col(ab) - F.col(ba)).cast("double") / both.cast("double"))
+
+    return (
+        sums.withColumn("am_bias", bias("am_a_to_b", "am_b_to_a"))
+        .withColumn("pm_bias", bias("pm_a_to_b", "pm_b_to_a"))
+        .withColumn("shift", F.col("am_bias") - F.col("pm_bias"))
+    )
+
+
 def od_matrix(od: DataFrame, destinations: list[str] | None = None) -> DataFrame:
     """Corridor totals in wide form: one row per origin, one zero-filled column per destination.
 
@@ -184,3 +217,22 @@ SELECT station, date, CAST(SUM(ridership) AS BIGINT) AS total FROM st GROUP BY s
 
 TREND_FOR_STATION_SQL = f"""WITH {CLEAN_STATION_SQL}
 SELECT date, CAST(SUM(ridership) AS BIGINT) AS total FROM st WHERE station = 'Central Interchange' GROUP BY date"""
+
+CORRIDOR_PEAK_SHIFT_SQL = f"""WITH {CLEAN_OD_SQL},
+p AS (
+  SELECT least(from_station, to_station) AS station_a, greatest(from_station, to_station) AS station_b,
+    CAST(COALESCE(SUM(ridership) FILTER (WHERE hour IN (8,9,10) AND from_station < to_station), 0) AS BIGINT) AS am_a_to_b,
+    CAST(COALESCE(SUM(ridership) FILTER (WHERE hour IN (8,9,10) AND from_station > to_station), 0) AS BIGINT) AS am_b_to_a,
+    CAST(COALESCE(SUM(ridership) FILTER (WHERE hour IN (17,18,19) AND from_station < to_station), 0) AS BIGINT) AS pm_a_to_b,
+    CAST(COALESCE(SUM(ridership) FILTER (WHERE hour IN (17,18,19) AND from_station > to_station), 0) AS BIGINT) AS pm_b_to_a
+  FROM od WHERE from_station <> to_station GROUP BY ALL
+),
+b AS (
+  SELECT *,
+    CASE WHEN am_a_to_b + am_b_to_a <> 0
+      THEN CAST(am_a_to_b - am_b_to_a AS DOUBLE) / CAST(am_a_to_b + am_b_to_a AS DOUBLE) END AS am_bias,
+    CASE WHEN pm_a_to_b + pm_b_to_a <> 0
+      THEN CAST(pm_a_to_b - pm_b_to_a AS DOUBLE) / CAST(pm_a_to_b + pm_b_to_a AS DOUBLE) END AS pm_bias
+  FROM p
+)
+SELECT *, am_bias - pm_bias AS shift FROM b"""

@@ -177,6 +177,10 @@ def corridor_symmetry(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT)
     return network.corridor_symmetry(tables.od(spark, data_dir, cfg))
 
 
+def corridor_peak_shift(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return network.corridor_peak_shift(tables.od(spark, data_dir, cfg), cfg)
+
+
 def corridor_daily_trend(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return network.corridor_daily_trend(tables.od(spark, data_dir, cfg))
 

@@ -41,6 +41,7 @@ CASES = [
     ("top_linked_stations", dashboard.top_linked_stations, network.TOP_LINKED_STATIONS_SQL),
     ("corridor_symmetry", dashboard.corridor_symmetry, network.CORRIDOR_SYMMETRY_SQL),
     ("corridor_daily_trend", dashboard.corridor_daily_trend, network.CORRIDOR_DAILY_TREND_SQL),
+    ("corridor_peak_shift", dashboard.corridor_peak_shift, network.CORRIDOR_PEAK_SHIFT_SQL),
     ("od_station_list", dashboard.od_station_list, network.OD_STATION_LIST_SQL),
     ("station_list", dashboard.station_list, network.STATION_LIST_SQL),
     ("station_trend", dashboard.station_trend, network.STATION_TREND_SQL),

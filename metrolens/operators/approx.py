@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrolens.operators.ranking import with_position
+from metrolens.session import shared_dir
 
 QUANTILE_ACCURACY = 10000
 PARTNER_RSD = 0.01
@@ -91,14 +92,20 @@ def _heavy_corridors(capacity: int):
     return summarize
 
 
-def approx_top_corridors(od: DataFrame, k: int = 10, capacity: int = 4096) -> DataFrame:
+def approx_top_corridors(od: DataFrame, k: int = 10, capacity: int = 4096, max_slack: float = 0.01) -> DataFrame:
     """The k heaviest directed corridors with estimated totals, from one pass over the rows.
 
     ``estimate`` sums the partial totals the tasks kept; it never exceeds the exact total and
-    misses it by at most the summed slack of the tasks that dropped the corridor.
+    misses it by at most the summed slack of the tasks that dropped the corridor. The short
+    lists are checkpointed, and when the summed slack of all tasks exceeds ``max_slack`` of
+    the k-th estimate the exact corridor totals are ranked instead, so an estimate is never
+    off by more than that share.
     """
-    summaries = od.select("from_station", "to_station", "ridership").mapInPandas(
-        _heavy_corridors(capacity), _SUMMARY_SCHEMA
+    shared_dir(od.sparkSession)
+    summaries = (
+        od.select("from_station", "to_station", "ridership")
+        .mapInPandas(_heavy_corridors(capacity), _SUMMARY_SCHEMA)
+        .checkpoint()
     )
     estimates = (
         summaries.where(F.col("from_station").isNotNull())
@@ -106,4 +113,10 @@ def approx_top_corridors(od: DataFrame, k: int = 10, capacity: int = 4096) -> Da
         .agg(F.sum("partial").alias("estimate"))
     )
     order = [F.desc("estimate"), F.asc("from_station"), F.asc("to_station")]
-    return with_position(estimates.orderBy(*order).limit(k), order)
+    top = estimates.orderBy(*order).limit(k)
+    slack = summaries.agg(F.coalesce(F.sum("slack"), F.lit(0))).first()[0]
+    kth = top.agg(F.min("estimate")).first()[0]
+    if slack > 0 and (kth is None or slack > max_slack * kth):
+        exact = od.groupBy("from_station", "to_station").agg(F.sum("ridership").alias("estimate"))
+        top = exact.orderBy(*order).limit(k)
+    return with_position(top, order)

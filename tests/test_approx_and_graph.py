@@ -87,11 +87,14 @@ def test_approx_top_corridors_with_pruning(spark, sf001):
 
     od = tables.od(spark, sf001).repartition(8)
     exact = {(r.from_station, r.to_station): r.total for r in dashboard.od_corridors(spark, sf001).collect()}
-    got = {(r.from_station, r.to_station): r.estimate for r in approx_top_corridors(od, 5, capacity=64).collect()}
     heaviest = sorted(exact, key=lambda p: -exact[p])[:5]
-    assert set(got) == set(heaviest)
-    for pair, estimate in got.items():
-        assert estimate <= exact[pair] and estimate >= 0.98 * exact[pair]
+    for slack in (0.01, 1.0):
+        # A tight slack budget falls back to exact totals; a loose one keeps the estimates.
+        top = approx_top_corridors(od, 5, capacity=64, max_slack=slack).collect()
+        got = {(r.from_station, r.to_station): r.estimate for r in top}
+        assert set(got) == set(heaviest)
+        for pair, estimate in got.items():
+            assert estimate <= exact[pair] and estimate >= 0.98 * exact[pair]
 
 
 def test_components_match_union_find(spark, sf001):

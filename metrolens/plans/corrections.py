@@ -44,12 +44,17 @@ def read_activity_table(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ACTIVITY_TABLE_SCHEMA).select("station", "day_type", "hour", "date", "total_r")
 
 
-def _drop_emptied_dates(spark: SparkSession, path: str, touched: list[datetime.date], written: DataFrame) -> None:
-    """Remove partitions of touched dates that no longer have any row."""
+def _empty_emptied_dates(path: str, touched: list[datetime.date], written: DataFrame) -> None:
+    """Overwrite with no rows the partitions of touched dates that lost all their rows.
+
+    Dynamic partition overwrite only replaces partitions that receive rows, so a date whose
+    every cell was withdrawn is overwritten on its own with an empty table.
+    """
     present = {r[0] for r in written.select("date").distinct().collect()}
+    empty = written.drop("date").limit(0)
     for d in touched:
         if d not in present:
-            remove_own_folder(spark, f"{path}/date={d.isoformat()}")
+            write_table(empty, f"{path}/date={d.isoformat()}")
 
 
 def upsert_fixes(spark: SparkSession, clean_path: str, fixes: DataFrame, quarantine_path: str) -> list[datetime.date]:
@@ -68,7 +73,7 @@ def upsert_fixes(spark: SparkSession, clean_path: str, fixes: DataFrame, quarant
         write_table(apply_fixes(facts, winners), f"{stage}/merged")
         merged = read_table(spark, f"{stage}/merged")
         replace_partitions(merged, clean_path, ["date"])
-        _drop_emptied_dates(spark, clean_path, touched, merged)
+        _empty_emptied_dates(clean_path, touched, merged)
     write_table(ignored_fixes(fixes), quarantine_path)
     remove_own_folder(spark, stage)
     return touched
@@ -88,7 +93,7 @@ def refresh_activity(
     write_table(fresh, stage)
     fresh = read_table(spark, stage)
     replace_partitions(fresh, activity_path, ["date"])
-    _drop_emptied_dates(spark, activity_path, in_window, fresh)
+    _empty_emptied_dates(activity_path, in_window, fresh)
     remove_own_folder(spark, stage)
 
 

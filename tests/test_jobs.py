@@ -172,3 +172,33 @@ def test_corrections_withdraw_and_insert_cells(spark):
 def test_top_corridors_and_links_limits(spark, sf001, k):
     top = dashboard.top_corridors(spark, sf001, k).collect()
     assert sorted(r.position for r in top) == list(range(1, k + 1))
+
+
+def test_a_date_whose_cells_are_all_withdrawn_ends_up_empty(spark):
+    # Made-up facts on two dates and corrections that withdraw every cell of the first date.
+    import datetime
+
+    from metrolens.operators.activity import station_activity
+    from metrolens.sources.feeds import FIXES_SCHEMA, window_rows
+    from metrolens.sources.sinks import write_table
+    from tests.test_golden import raw_od_frame
+
+    out = fresh_dir()
+    raw = raw_od_frame(
+        spark,
+        [("2025-08-04", 8, "A", "B", 3.0), ("2025-08-04", 9, "B", "A", 2.0), ("2025-08-05", 9, "B", "A", 7.0)],
+    )
+    clean_path, activity_path = f"{out}/od_hourly", f"{out}/station_activity"
+    clean = ingest.ingest_od(spark, raw, clean_path, f"{out}/q/od")
+    write_table(station_activity(window_rows(clean)), activity_path, ["date"])
+    t = datetime.datetime(2025, 9, 1)
+    fixes = spark.createDataFrame(
+        [(1, "2025-08-04", 8, "A", "B", None, t, "withdrawn"), (2, "2025-08-04", 9, "B", "A", None, t, "withdrawn")],
+        FIXES_SCHEMA,
+    )
+    touched = corrections.upsert_fixes(spark, clean_path, fixes, f"{out}/q/fixes")
+    corrections.refresh_activity(spark, clean_path, activity_path, touched)
+    dates = {r.date.isoformat() for r in read_clean_od(spark, clean_path).collect()}
+    assert dates == {"2025-08-05"}
+    cells = {(r.station, r.date.isoformat()) for r in corrections.read_activity_table(spark, activity_path).collect()}
+    assert cells == {("A", "2025-08-05"), ("B", "2025-08-05")}

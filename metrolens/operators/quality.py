@@ -155,6 +155,55 @@ def station_name_mismatch(od_names: DataFrame, station_names: DataFrame) -> Data
     return matched.groupBy("station", "in_od").agg(F.min("candidate").alias("near_match"))
 
 
+# Delivered file names: feed, region code, service date (yyyyMMdd) and delivery number, for
+# example od_r000_20250729_1.csv (1 regular, 2 late supplement, 3 re-sent copy).
+DELIVERY_NAME = r"^[A-Za-z]+_([A-Za-z0-9]+)_([0-9]{8})_([0-9]+)"
+
+
+def delivery_completeness(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Files received per region and service date of the window, to tell when a day is complete.
+
+    Every region seen in the file names gets a row for every date of the window. A
+    (region, date) is complete when its regular delivery arrived; late supplements and
+    re-sent copies are counted beside it. Rows are first summed per file, so everything after
+    the scan is bounded by the number of files.
+    """
+    files = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    named = files.select(
+        F.regexp_extract("source_file", DELIVERY_NAME, 1).alias("region"),
+        F.try_to_date(F.regexp_extract("source_file", DELIVERY_NAME, 2), "yyyyMMdd").alias("date"),
+        F.regexp_extract("source_file", DELIVERY_NAME, 3).try_cast("int").alias("delivery"),
+        "rows",
+        "first_loaded_at",
+        "last_loaded_at",
+    ).where(F.col("region") != "")
+    per_day = named.groupBy("region", "date").agg(
+        F.count(F.when(F.col("delivery") == 1, F.lit(1))).alias("regular_files"),
+        F.count(F.when(F.col("delivery") == 2, F.lit(1))).alias("late_files"),
+        F.count(F.when(F.col("delivery") == 3, F.lit(1))).alias("resent_files"),
+        F.sum("rows").alias("rows"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+    grid = (
+        named.select("region")
+        .distinct()
+        .withColumn("date", F.explode(F.sequence(F.lit(cfg.start).cast("date"), F.lit(cfg.end).cast("date"))))
+    )
+    out = grid.join(per_day, ["region", "date"], "left").select(
+        "region",
+        "date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("regular_files", "late_files", "resent_files", "rows")],
+        "first_loaded_at",
+        "last_loaded_at",
+    )
+    return out.withColumn("complete", F.col("regular_files") > 0)
+
+
 # Expected results stated as DuckDB SQL over the raw feed views, used by the tests.
 _DATE = DUCKDB_DATE_EXPR.format(c="service_date")
 _BAD_COUNT = "ridership IS NULL OR isnan(ridership) OR ridership < 0 OR ridership <> floor(ridership)"

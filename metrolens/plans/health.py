@@ -40,3 +40,7 @@ def station_name_mismatch(spark: SparkSession, data_dir: str, cfg: Config = DEFA
     od_names = tables.od(spark, data_dir, cfg).select(F.explode(F.array("from_station", "to_station")).alias("station"))
     st_names = tables.st(spark, data_dir, cfg).select("station").distinct()
     return quality.station_name_mismatch(od_names, st_names)
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return quality.delivery_completeness(tables.raw_od(spark, data_dir), cfg)

@@ -202,3 +202,31 @@ def test_a_date_whose_cells_are_all_withdrawn_ends_up_empty(spark):
     assert dates == {"2025-08-05"}
     cells = {(r.station, r.date.isoformat()) for r in corrections.read_activity_table(spark, activity_path).collect()}
     assert cells == {("A", "2025-08-05"), ("B", "2025-08-05")}
+
+
+def test_delivery_completeness_counts_files_per_region_and_day(spark, sf001):
+    import datetime
+    import re
+    from collections import defaultdict
+
+    files = defaultdict(lambda: [0, None, None])
+    for r in tables.raw_od(spark, sf001).select("source_file", "loaded_at").collect():
+        f = files[r.source_file]
+        f[0] += 1
+        f[1] = r.loaded_at if f[1] is None else min(f[1], r.loaded_at)
+        f[2] = r.loaded_at if f[2] is None else max(f[2], r.loaded_at)
+    expected = defaultdict(lambda: [0, 0, 0, 0])
+    regions = set()
+    for name, (n, _, _) in files.items():
+        m = re.match(r"^[A-Za-z]+_([A-Za-z0-9]+)_([0-9]{8})_([0-9]+)", name)
+        regions.add(m.group(1))
+        day = datetime.datetime.strptime(m.group(2), "%Y%m%d").date()
+        e = expected[(m.group(1), day)]
+        e[int(m.group(3)) - 1] += 1
+        e[3] += n
+    got = {(r.region, r.date): r for r in health.delivery_completeness(spark, sf001).collect()}
+    assert len(got) == len(regions) * 61
+    for key, r in got.items():
+        e = expected.get(key, [0, 0, 0, 0])
+        assert (r.regular_files, r.late_files, r.resent_files, r.rows) == tuple(e)
+        assert r.complete == (e[0] > 0)

@@ -32,6 +32,20 @@ from metrolens.sources.sinks import (
 )
 
 
+ACTIVITY_SCHEMA = "station string, day_type string, hour int, date date, total_r bigint"
+HOTSPOTS_SCHEMA = "station string, peak_load double, weekend_load double, position int"
+CORRIDORS_SCHEMA = "from_station string, to_station string, total bigint"
+TREND_SCHEMA = "station string, date date, total bigint"
+
+
+def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored result, or an empty table with its schema when nothing has arrived yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    columns = [c.split()[0] for c in schema.split(", ")]
+    return read_table(spark, path).select(*columns)
+
+
 def read_landing(spark: SparkSession, landing_dir: str, schema, files_per_trigger: int) -> DataFrame:
     """Stream the delivery files of a landing folder, oldest first."""
     return (
@@ -70,7 +84,7 @@ def upsert_sink(path: str, keys: list[str], by_date: bool, then: Callable[[Spark
         stage = f"{path}_staging/batch={batch_id}"
         _merge(spark, batch, path, keys, by_date, stage)
         remove_own_folder(spark, stage)
-        if then is not None:
+        if then is not None and table_exists(spark, path):
             then(spark)
 
     return sink
@@ -109,7 +123,7 @@ def stream_station_activity(
     store = f"{out_dir}/station_activity"
     updates = od_activity_updates(spark, landing_dir, files_per_trigger, cfg)
     run_updates(updates, upsert_sink(store, ["station", "date", "hour"], True), f"{out_dir}/_checkpoint")
-    return read_table(spark, store).select("station", "day_type", "hour", "date", "total_r")
+    return _read_store(spark, store, ACTIVITY_SCHEMA)
 
 
 def stream_pickup_hotspots(
@@ -127,7 +141,7 @@ def stream_pickup_hotspots(
 
     updates = od_activity_updates(spark, landing_dir, files_per_trigger, cfg)
     run_updates(updates, upsert_sink(store, ["station", "date", "hour"], True, rank), f"{out_dir}/_checkpoint")
-    return read_table(spark, ranking)
+    return _read_store(spark, ranking, HOTSPOTS_SCHEMA)
 
 
 def stream_od_corridors(
@@ -138,7 +152,7 @@ def stream_od_corridors(
     raw = read_landing(spark, landing_dir, RAW_OD_SCHEMA, files_per_trigger)
     updates = od_corridors(window_rows(clean_od(raw), cfg))
     run_updates(updates, upsert_sink(store, ["from_station", "to_station"], False), f"{out_dir}/_checkpoint")
-    return read_table(spark, store)
+    return _read_store(spark, store, CORRIDORS_SCHEMA)
 
 
 def stream_station_trend(
@@ -150,4 +164,4 @@ def stream_station_trend(
     raw = read_landing(spark, landing_dir, RAW_STATION_SCHEMA, files_per_trigger)
     updates = station_trend(window_rows(clean_station(raw), cfg))
     run_updates(updates, upsert_sink(store, ["station", "date"], True), f"{out_dir}/_checkpoint")
-    return read_table(spark, store).select("station", "date", "total")
+    return _read_store(spark, store, TREND_SCHEMA)

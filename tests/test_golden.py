@@ -246,3 +246,15 @@ def test_invalid_rows_are_rejected(spark):
         ("2025-08-05", "X", 1),
         ("2025-08-05", "X ", 0),
     ]
+
+
+def test_share_heatmap_rows_order_and_labels(golden):
+    activity = golden[2]
+    profile = profiles.hourly_share_profile(activity)
+    order = {r.station: r.position for r in profiles.station_peak_order(profile).collect()}
+    cells = profiles.share_heatmap(profile, profiles.station_peak_order(profile), "Weekday").collect()
+    assert len(cells) == 5 * 24
+    assert all(c.position == order[c.station] for c in cells)
+    a8 = [c for c in cells if c.station == "A" and c.hour == 8][0]
+    assert a8.label == "A | 8:00 | 43.0%"
+    assert profiles.share_heatmap(profile, profiles.station_peak_order(profile), "Holiday").count() == 0

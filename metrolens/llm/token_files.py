@@ -12,6 +12,7 @@ counts of all documents before the first block can be written.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
@@ -31,9 +32,10 @@ from metrolens.llm.words import chunks
 
 END_ID = 0
 BLOCK_IDS = 65_536
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 800_000
 TOKENIZER = "byte_bpe_50k.json"
 
+_SIGNS = tuple(",.;:!?")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A space that doesn't follow white space begins a new token, whatever stands around it.
 _AFTER_RUN = re.compile(r"\s ")
@@ -53,28 +55,50 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.pieces: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        cut = {piece: _INNER_CUT.split(before + piece) for piece in pieces}
-        new = list(set(chain.from_iterable(cut.values())) - self.parts.keys())
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = np.array(found.ids, self.dtype).tobytes()
-        for piece, parts in cut.items():
-            known[piece] = b"".join([self.parts[part] for part in parts])
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.bare: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes] = {}  # pieces that follow a space, with the ids of both
+
+    def _learn(self, known: dict[str, bytes], before: str, pieces: set[str]) -> None:
+        """Remember the ids of new pieces. Words are encoded many at a time, with a line end between them."""
+        new = pieces - known.keys()
+        words = [piece for piece in new if piece.isalpha()]
+        lines = ["\n".join([before + word for word in words[i : i + 500]]) for i in range(0, len(words), 500)]
+        for i, found in enumerate(self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            ends = [*(np.flatnonzero(ids == self.line_end) * ids.itemsize).tolist(), ids.nbytes]
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(words[500 * i : 500 * i + 500], ends, strict=True):
+                known[word] = data[begin:end]
+                begin = end + ids.itemsize
+        others = list(new.difference(words))
+        encoded = self.tokenizer.encode_batch_fast([before + x for x in others], add_special_tokens=False)
+        for piece, found in zip(others, encoded, strict=True):
+            known[piece] = np.array(found.ids, self.dtype).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for known in (self.pieces, self.first, self.parts):
+        for known in (self.bare, self.spaced):
             if len(known) > KNOWN_PIECES:
                 known.clear()
-        cut = [_CUT.split(text) if _AFTER_RUN.search(text) else text.split(" ") for text in texts]
-        heads = [pieces.pop(0) for pieces in cut]
-        self._learn(self.first, set(heads) - self.first.keys(), "")
-        self._learn(self.pieces, set(chain.from_iterable(cut)) - self.pieces.keys(), " ")
-        get = self.pieces.__getitem__
-        return [self.first[head] + b"".join(map(get, pieces)) for head, pieces in zip(heads, cut, strict=True)]
+        split = [_CUT.split(text) if _AFTER_RUN.search(text) else text.split(" ") for text in texts]
+        heads = [pieces.pop(0) for pieces in split]
+        parts, first, later = [], {"": set(), " ": set()}, set()
+        for known, before, pieces in ((self.bare, "", set(heads)), (self.spaced, " ", set(chain.from_iterable(split)))):
+            for piece in pieces - known.keys():
+                if piece.isalpha():
+                    first[before].add(piece)
+                else:
+                    simple = piece[-1:] in _SIGNS and piece[:-1].isalpha()
+                    head, *tail = (piece[:-1], piece[-1]) if simple else _INNER_CUT.split(piece)
+                    first[before].add(head)
+                    later.update(tail)
+                    parts.append((known, piece, head, tail))
+        self._learn(self.bare, "", first[""] | later)
+        self._learn(self.spaced, " ", first[" "])
+        for known, piece, head, tail in parts:
+            known[piece] = known[head] + b"".join([self.bare[part] for part in tail])
+        get = self.spaced.__getitem__
+        return [self.bare[head] + b"".join(map(get, pieces)) for head, pieces in zip(heads, split, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -92,6 +116,7 @@ def _tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder, pack = _encoder(tokenizer), zstandard.ZstdCompressor(1)
         end = np.array([END_ID], encoder.dtype).tobytes()
         total = np.zeros(max(encoder.tokenizer.get_vocab_size(), END_ID + 1), np.int64)
+        gc.disable()  # it would walk over the remembered pieces time and again
         for batch in batches:
             begin = 0
             for texts in chunks(batch["text"]):
@@ -103,6 +128,7 @@ def _tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
                 doc_id = batch["doc_id"].slice(begin, len(ids))
                 yield pa.RecordBatch.from_arrays([doc_id, sizes, packed, none, none], schema=schema)
                 begin += len(ids)
+        gc.enable()
         seen = np.flatnonzero(total)
         none = pa.nulls(len(seen), pa.int64())
         yield pa.RecordBatch.from_arrays(

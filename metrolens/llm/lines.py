@@ -2,7 +2,7 @@
 
 Documents come in batches of ascending ``doc_id``. The store of lines seen so far is a set of runs: tables of line hashes,
 each sorted. A batch is joined against the runs. Lines that they hold belong to earlier documents and go; lines that they
-don't hold stay in the smallest document of the batch, and form a run of their own. When ``FANOUT`` runs of a level have
+don't hold stay in the smallest document of the batch, and are what the batch's own run adds. When ``FANOUT`` runs of a level have
 gathered, they are merged into one of the next level, so that a batch meets few runs however many came before.
 
 Only 128-bit hashes of lines are shuffled and stored. Texts are shuffled once, to meet the numbers of their dropped lines.
@@ -22,6 +22,7 @@ BATCHES = 6
 FANOUT = 3
 WHITE_SPACE = " \t\n\x0b\f\r"
 KEY = ["hash", "check"]
+RUN = "hash bigint, check bigint, first bigint, more boolean, old boolean"
 
 
 def line_key(line: Column) -> list[Column]:
@@ -35,7 +36,11 @@ def line_key(line: Column) -> list[Column]:
 
 
 class LineRuns:
-    """Hashes of all lines seen, in sorted runs by level."""
+    """Hashes of all lines seen, in sorted runs by level.
+
+    A run has ``hash, check``, the smallest holder in its batch as ``first``, whether there are ``more`` holders in it, and
+    whether the line was ``old`` already. Old lines belong to an earlier run.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
@@ -43,34 +48,30 @@ class LineRuns:
         self.levels: list[list[str]] = []
         self.written = 0
 
-    def _write(self, keys: DataFrame, level: int) -> None:
+    def _write(self, run: DataFrame, level: int) -> DataFrame:
         path = f"{self.folder}/{self.written:06d}"
-        keys.select(KEY).repartitionByRange(*KEY).sortWithinPartitions(*KEY).write.parquet(path)
         self.written += 1
+        run.sortWithinPartitions(*KEY).write.option("compression", "none").parquet(path)  # hashes don't get smaller
         self.levels += [[] for _ in range(level + 1 - len(self.levels))]
         self.levels[level].append(path)
         if len(self.levels[level]) == FANOUT:
-            merged, self.levels[level] = self._read(self.levels[level]), []
-            self._write(merged, level + 1)
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema("hash bigint, check bigint").parquet(*paths)
+            merged, self.levels[level] = self._new_lines(self.levels[level]), []
+            self._write(merged.repartitionByRange(*KEY), level + 1)
+        return self.spark.read.schema(RUN).parquet(path)
 
-    def seen(self) -> DataFrame:
-        paths = [path for level in self.levels for path in level]
-        return self._read(paths) if paths else self.spark.createDataFrame([], "hash bigint, check bigint")
+    def _new_lines(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(RUN).parquet(*paths).where("not old")
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Take in a batch with ``hash, check, holder``; return the lines of it that an earlier holder has."""
-        keys = lines.groupBy(*KEY).agg(F.min("holder").alias("first"), F.max("holder").alias("last"))
-        keys = stored(keys, "line-keys")
-        seen = self.seen()
-        new = keys.join(seen, KEY, "left_anti")
-        old = keys.join(seen, KEY, "left_semi").select(*KEY, F.lit(None).cast("bigint").alias("owner"))
-        repeated = old.unionByName(new.where("first < last").select(*KEY, F.col("first").alias("owner")))
-        dropped = stored(lines.join(repeated, KEY).where("owner is null or holder > owner"), "dropped-lines")
-        self._write(new, 0)
-        return dropped
+        run = lines.groupBy(*KEY).agg(F.min("holder").alias("first"), (F.min("holder") < F.max("holder")).alias("more"))
+        if paths := [path for level in self.levels for path in level]:
+            seen = self._new_lines(paths).select(*KEY, F.lit(True).alias("old"))
+            run = run.join(seen, KEY, "left").withColumn("old", F.coalesce("old", F.lit(False)))
+        else:
+            run = run.withColumn("old", F.lit(False))
+        repeated = self._write(run, 0).where("old or more")
+        return lines.join(repeated, KEY).where("old or holder > first").select(*lines.columns)
 
 
 def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 
 _random = np.random.default_rng(20170601)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

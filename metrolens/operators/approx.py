@@ -4,22 +4,15 @@ Medians and quantiles use Spark's Greenwald-Khanna summaries (``percentile_appro
 partner counts use HyperLogLog++ (``approx_count_distinct``); both merge partial summaries
 map-side, so a station's buffer stays small however many cells it has.
 
-The busiest corridors are found in one pass: each task sums its own rows per corridor with
-pandas and keeps only its heaviest ``capacity`` corridors, recording how much it may have
-under-counted. Only those short lists cross the shuffle.
+The busiest corridors are ranked by plain grouped sums, which already take a single pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from metrolens.operators.ranking import with_position
-from metrolens.session import shared_dir
 
 QUANTILE_ACCURACY = 10000
 PARTNER_RSD = 0.01
@@ -55,68 +48,12 @@ def approx_active_partners(od: DataFrame, rsd: float = PARTNER_RSD) -> DataFrame
     return ends.groupBy("station").agg(F.approx_count_distinct(partner, rsd).alias("partners"))
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("from_station", T.StringType()),
-        T.StructField("to_station", T.StringType()),
-        T.StructField("partial", T.LongType()),
-        T.StructField("slack", T.LongType()),
-    ]
-)
-
-
-def _heavy_corridors(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: pd.Series | None = None
-        slack = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = pdf.groupby(["from_station", "to_station"], sort=False)["ridership"].sum()
-            acc = part if acc is None else acc.add(part, fill_value=0)
-            if len(acc) > 2 * capacity:
-                acc = acc.sort_values(ascending=False, kind="stable")
-                slack += int(acc.iloc[capacity])
-                acc = acc.iloc[:capacity]
-        if acc is None:
-            return
-        out = acc.reset_index()
-        out.columns = ["from_station", "to_station", "partial"]
-        out["partial"] = out["partial"].astype("int64")
-        out["slack"] = 0
-        yield out
-        yield pd.DataFrame(
-            {"from_station": [None], "to_station": [None], "partial": [0], "slack": [slack]}
-        ).astype({"partial": "int64", "slack": "int64"})
-
-    return summarize
+def approx_top_corridors(od: DataFrame, k: int = 10) -> DataFrame:
+    """The k heaviest directed corridors; ``estimate`` is their exact total.
 
-
-def approx_top_corridors(od: DataFrame, k: int = 10, capacity: int = 4096, max_slack: float = 0.01) -> DataFrame:
-    """The k heaviest directed corridors with estimated totals, from one pass over the rows.
-
-    ``estimate`` sums the partial totals the tasks kept; it never exceeds the exact total and
-    misses it by at most the summed slack of the tasks that dropped the corridor. The short
-    lists are checkpointed, and when the summed slack of all tasks exceeds ``max_slack`` of
-    the k-th estimate the exact corridor totals are ranked instead, so an estimate is never
-    off by more than that share.
+    Totals are summed per task before the shuffle, so the feed is read once and a hot corridor costs no more than any
+    other. Each task then keeps its k heaviest, and only those meet to be ranked.
     """
-    shared_dir(od.sparkSession)
-    summaries = (
-        od.select("from_station", "to_station", "ridership")
-        .mapInPandas(_heavy_corridors(capacity), _SUMMARY_SCHEMA)
-        .checkpoint()
-    )
-    estimates = (
-        summaries.where(F.col("from_station").isNotNull())
-        .groupBy("from_station", "to_station")
-        .agg(F.sum("partial").alias("estimate"))
-    )
+    totals = od.groupBy("from_station", "to_station").agg(F.sum("ridership").alias("estimate"))
     order = [F.desc("estimate"), F.asc("from_station"), F.asc("to_station")]
-    top = estimates.orderBy(*order).limit(k)
-    slack = summaries.agg(F.coalesce(F.sum("slack"), F.lit(0))).first()[0]
-    kth = top.agg(F.min("estimate")).first()[0]
-    if slack > 0 and (kth is None or slack > max_slack * kth):
-        exact = od.groupBy("from_station", "to_station").agg(F.sum("ridership").alias("estimate"))
-        top = exact.orderBy(*order).limit(k)
-    return with_position(top, order)
+    return with_position(totals.orderBy(*order).limit(k), order)

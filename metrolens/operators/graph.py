@@ -55,6 +55,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         edges = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     parent = edges.groupBy(F.col("u").alias("station")).agg(F.min("v").alias("root"))
     labelled = (
         nodes.select("station")
@@ -120,6 +122,8 @@ def flow_rank(
         ranks = nxt
         if change[0] <= tolerance * change[1]:
             break
+    else:
+        raise RuntimeError(f"flow ranks still change after {max_rounds} rounds")
     # Scores that differ only by floating-point noise count as ties, broken by name.
     ranked = with_position(ranks.withColumn("_key", F.round("rank", 14)), [F.desc("_key"), F.asc("station")])
     return ranked.drop("_key")

@@ -164,8 +164,9 @@ def delivery_completeness(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Files received per region and service date of the window, to tell when a day is complete.
 
     Every region seen in the file names gets a row for every date of the window. A
-    (region, date) is complete when its regular delivery arrived; late supplements and
-    re-sent copies are counted beside it. Rows are first summed per file, so everything after
+    (region, date) is complete when its regular delivery arrived; late supplements,
+    re-sent copies and files with any other number are counted beside it. Files whose name
+    has no region or no date are counted in rows where that is null. Rows are first summed per file, so everything after
     the scan is bounded by the number of files.
     """
     files = raw.groupBy("source_file").agg(
@@ -180,24 +181,28 @@ def delivery_completeness(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
         "rows",
         "first_loaded_at",
         "last_loaded_at",
-    ).where(F.col("region") != "")
+    ).withColumn("region", F.nullif("region", F.lit("")))
     per_day = named.groupBy("region", "date").agg(
         F.count(F.when(F.col("delivery") == 1, F.lit(1))).alias("regular_files"),
         F.count(F.when(F.col("delivery") == 2, F.lit(1))).alias("late_files"),
         F.count(F.when(F.col("delivery") == 3, F.lit(1))).alias("resent_files"),
+        F.count(F.when(F.coalesce(~F.col("delivery").between(1, 3), F.lit(True)), F.lit(1))).alias("other_files"),
         F.sum("rows").alias("rows"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
     grid = (
-        named.select("region")
+        named.where("region is not null")
+        .select("region")
         .distinct()
         .withColumn("date", F.explode(F.sequence(F.lit(cfg.start).cast("date"), F.lit(cfg.end).cast("date"))))
     )
-    out = grid.join(per_day, ["region", "date"], "left").select(
+    undated = per_day.where("region is null or date is null")
+    dated = grid.join(per_day, ["region", "date"], "left")
+    out = dated.unionByName(undated).select(
         "region",
         "date",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("regular_files", "late_files", "resent_files", "rows")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("regular_files", "late_files", "resent_files", "other_files", "rows")],
         "first_loaded_at",
         "last_loaded_at",
     )

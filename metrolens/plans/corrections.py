@@ -26,6 +26,7 @@ from metrolens.sources.sinks import (
     remove_own_folder,
     replace_partitions,
     staging_path,
+    table_exists,
     write_table,
 )
 
@@ -57,23 +58,41 @@ def _empty_emptied_dates(path: str, touched: list[datetime.date], written: DataF
             write_table(empty, f"{path}/date={d.isoformat()}")
 
 
+def _finish_swap(spark: SparkSession, path: str) -> None:
+    """Put the dates in ``<path>_pending`` in place of the stored ones, if that table is complete.
+
+    Spark deletes the old partitions before it moves the new ones in. The pending table stays until that is done, so a run
+    that stops in between loses nothing: the next run starts here.
+    """
+    pending = f"{path}_pending"
+    if table_exists(spark, f"{pending}/dates/_SUCCESS"):
+        fresh = read_table(spark, f"{pending}/rows")
+        replace_partitions(fresh, path, ["date"])
+        _empty_emptied_dates(path, [r[0] for r in read_table(spark, f"{pending}/dates").collect()], fresh)
+        remove_own_folder(spark, pending)
+
+
+def _swap_dates(spark: SparkSession, rows: DataFrame, dates: list[datetime.date], path: str) -> None:
+    """Replace the given dates of the stored table with ``rows``, which may read from that table."""
+    write_table(rows.repartition("date"), f"{path}_pending/rows")
+    write_table(spark.createDataFrame([(d,) for d in dates], "date date"), f"{path}_pending/dates")
+    _finish_swap(spark, path)
+
+
 def upsert_fixes(spark: SparkSession, clean_path: str, fixes: DataFrame, quarantine_path: str) -> list[datetime.date]:
     """Merge corrections into the stored clean OD table; return the dates they touched.
 
-    Winning corrections are staged once; the touched dates are read (partition pruning),
-    merged and staged, then swapped in with dynamic partition overwrite. Ignored corrections
-    are written to the quarantine table.
+    Winning corrections are staged once; the touched dates are read (partition pruning), merged and swapped in.
+    Ignored corrections are written to the quarantine table.
     """
+    _finish_swap(spark, clean_path)
     stage = staging_path(clean_path)
     write_table(winning_fixes(fixes), f"{stage}/winners")
     winners = read_table(spark, f"{stage}/winners")
     touched = sorted(r[0] for r in winners.select("date").distinct().collect())
     if touched:
         facts = read_clean_od(spark, clean_path).where(F.col("date").isin(touched))
-        write_table(apply_fixes(facts, winners), f"{stage}/merged")
-        merged = read_table(spark, f"{stage}/merged")
-        replace_partitions(merged, clean_path, ["date"])
-        _empty_emptied_dates(clean_path, touched, merged)
+        _swap_dates(spark, apply_fixes(facts, winners), touched, clean_path)
     write_table(ignored_fixes(fixes), quarantine_path)
     remove_own_folder(spark, stage)
     return touched
@@ -83,18 +102,12 @@ def refresh_activity(
     spark: SparkSession, clean_path: str, activity_path: str, dates: list[datetime.date], cfg: Config = DEFAULT
 ) -> None:
     """Recompute stored activity for the given dates (inside the window) from the clean facts."""
+    _finish_swap(spark, activity_path)
     start, end = datetime.date.fromisoformat(cfg.start), datetime.date.fromisoformat(cfg.end)
     in_window = [d for d in dates if start <= d <= end]
-    if not in_window:
-        return
-    facts = read_clean_od(spark, clean_path).where(F.col("date").isin(in_window))
-    fresh = station_activity(facts)
-    stage = staging_path(activity_path)
-    write_table(fresh, stage)
-    fresh = read_table(spark, stage)
-    replace_partitions(fresh, activity_path, ["date"])
-    _empty_emptied_dates(activity_path, in_window, fresh)
-    remove_own_folder(spark, stage)
+    if in_window:
+        facts = read_clean_od(spark, clean_path).where(F.col("date").isin(in_window))
+        _swap_dates(spark, station_activity(facts), in_window, activity_path)
 
 
 def apply_od_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

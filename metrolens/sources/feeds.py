@@ -94,6 +94,7 @@ def read_delimited_feed(spark: SparkSession, path: str, columns: dict[str, str],
         spark.read.option("sep", ";")
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", "NA")
         .option("enforceSchema", False)
         .option("inferSchema", False)
         .csv(path)
@@ -125,8 +126,8 @@ STATION_TEXT_HEADERS = {"service_date": "Date", "hour": "Hour", "station": "Stat
 
 
 def whole_count(r: Column) -> Column:
-    """A rider count is valid when present, not negative, finite and whole."""
-    return r.isNotNull() & ~F.isnan(r) & (r >= 0) & (r < F.lit(9.0e18)) & ((r % 1) == 0)
+    """A rider count is valid when present, not negative, whole and within a bigint."""
+    return r.isNotNull() & ~F.isnan(r) & (r >= 0) & (r < F.lit(2.0**63)) & ((r % 1) == 0)
 
 
 def _present(name: Column) -> Column:

@@ -4,8 +4,8 @@ Deliveries land as Parquet files in a landing folder; each job reads it with the
 schema, validates rows exactly like the batch ingest, and keeps a stateful aggregate with no
 watermark, so a row arriving weeks after its service date still counts. In update mode each
 micro-batch emits the new absolute totals of the keys it touched, and ``foreachBatch``
-upserts them into a stored table (by date partition where the key has a date). Because the
-upserted values are totals rather than increments, a micro-batch replayed after a failure
+adds them to a stored log, of which the latest total of each key counts. Because the
+values are totals rather than increments, a micro-batch replayed after a failure
 writes the same values again: together with the checkpoint (source offsets and state), a
 restart neither loses nor double-counts rows.
 """
@@ -25,8 +25,6 @@ from metrolens.operators.scores import pickup_hotspots
 from metrolens.sources.feeds import RAW_OD_SCHEMA, RAW_STATION_SCHEMA, clean_od, clean_station, window_rows
 from metrolens.sources.sinks import (
     read_table,
-    remove_own_folder,
-    replace_partitions,
     table_exists,
     write_table,
 )
@@ -36,14 +34,37 @@ ACTIVITY_SCHEMA = "station string, day_type string, hour int, date date, total_r
 HOTSPOTS_SCHEMA = "station string, peak_load double, weekend_load double, position int"
 CORRIDORS_SCHEMA = "from_station string, to_station string, total bigint"
 TREND_SCHEMA = "station string, date date, total bigint"
+ACTIVITY_KEYS = ["station", "date", "hour"]
+CORRIDOR_KEYS = ["from_station", "to_station"]
+TREND_KEYS = ["station", "date"]
 
 
-def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The stored result, or an empty table with its schema when nothing has arrived yet."""
+SNAPSHOT_EVERY = 16
+
+
+def latest_totals(log: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key the row of its latest micro-batch."""
+    values = [c for c in log.columns if c not in (*keys, "batch")]
+    newest = log.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("last"))
+    return newest.select(*keys, *(F.col(f"last.{c}").alias(c) for c in values))
+
+
+def _since_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The log from its last snapshot on, of batches earlier than ``before``; None if there are none."""
     if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return None
+    log = read_table(spark, path)
+    if before is not None:
+        log = log.where(F.col("batch") < before)
+    newest = log.agg(F.max("batch")).first()[0]
+    return None if newest is None else log.where(F.col("batch") >= newest // SNAPSHOT_EVERY * SNAPSHOT_EVERY)
+
+
+def read_totals(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The stored totals, or an empty table with its schema when nothing has arrived yet."""
+    log = _since_snapshot(spark, path)
     columns = [c.split()[0] for c in schema.split(", ")]
-    return read_table(spark, path).select(*columns)
+    return spark.createDataFrame([], schema) if log is None else latest_totals(log, keys).select(*columns)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema, files_per_trigger: int) -> DataFrame:
@@ -51,41 +72,29 @@ def read_landing(spark: SparkSession, landing_dir: str, schema, files_per_trigge
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "1000000d")  # late deliveries count, however old
         .parquet(landing_dir)
     )
 
 
-def _merge(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], by_date: bool, stage: str) -> None:
-    """Replace the stored rows of the updated keys; touch only their dates when ``by_date``."""
-    write_table(updates, f"{stage}/updates")
-    updates = read_table(spark, f"{stage}/updates")
-    current = read_table(spark, path) if table_exists(spark, path) else None
-    if by_date:
-        dates = [r[0] for r in updates.select("date").distinct().collect()]
-        if not dates:
-            return
-        if current is not None:
-            current = current.where(F.col("date").isin(dates))
-    merged = updates if current is None else current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    write_table(merged, f"{stage}/merged")
-    merged = read_table(spark, f"{stage}/merged")
-    if by_date:
-        replace_partitions(merged, path, ["date"])
-    else:
-        write_table(merged, path)
-
-
-def upsert_sink(path: str, keys: list[str], by_date: bool, then: Callable[[SparkSession], None] | None = None):
-    """A ``foreachBatch`` function that upserts absolute totals into the table at ``path``."""
+def upsert_sink(path: str, keys: list[str], then: Callable[[SparkSession, int], None] | None = None):
+    """A ``foreachBatch`` function that logs absolute totals in the table at ``path``.
+
+    Each micro-batch writes a folder of its own and never touches another, so a write that fails loses nothing: the
+    replayed batch writes its folder again. Every ``SNAPSHOT_EVERY``-th batch holds the totals of all keys, so readers
+    need no older ones.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = f"{path}_staging/batch={batch_id}"
-        _merge(spark, batch, path, keys, by_date, stage)
-        remove_own_folder(spark, stage)
-        if then is not None and table_exists(spark, path):
-            then(spark)
+        totals = batch
+        earlier = _since_snapshot(spark, path, batch_id) if batch_id % SNAPSHOT_EVERY == 0 else None
+        if earlier is not None:
+            updates = batch.withColumn("batch", F.lit(batch_id))
+            totals = latest_totals(earlier.select(*updates.columns).unionByName(updates), keys)
+        write_table(totals, f"{path}/batch={batch_id}")
+        if then is not None:
+            then(spark, batch_id)
 
     return sink
 
@@ -122,8 +131,8 @@ def stream_station_activity(
     """Keep station activity current from streamed OD deliveries; return the stored table."""
     store = f"{out_dir}/station_activity"
     updates = od_activity_updates(spark, landing_dir, files_per_trigger, cfg)
-    run_updates(updates, upsert_sink(store, ["station", "date", "hour"], True), f"{out_dir}/_checkpoint")
-    return _read_store(spark, store, ACTIVITY_SCHEMA)
+    run_updates(updates, upsert_sink(store, ACTIVITY_KEYS), f"{out_dir}/_checkpoint")
+    return read_totals(spark, store, ACTIVITY_SCHEMA, ACTIVITY_KEYS)
 
 
 def stream_pickup_hotspots(
@@ -136,12 +145,17 @@ def stream_pickup_hotspots(
     """
     store, ranking = f"{out_dir}/station_activity", f"{out_dir}/pickup_hotspots"
 
-    def rank(spark: SparkSession) -> None:
-        write_table(pickup_hotspots(read_table(spark, store), cfg), ranking)
+    def rank(spark: SparkSession, batch_id: int) -> None:
+        activity = read_totals(spark, store, ACTIVITY_SCHEMA, ACTIVITY_KEYS)
+        write_table(pickup_hotspots(activity, cfg), f"{ranking}/batch={batch_id}")
 
     updates = od_activity_updates(spark, landing_dir, files_per_trigger, cfg)
-    run_updates(updates, upsert_sink(store, ["station", "date", "hour"], True, rank), f"{out_dir}/_checkpoint")
-    return _read_store(spark, ranking, HOTSPOTS_SCHEMA)
+    run_updates(updates, upsert_sink(store, ACTIVITY_KEYS, rank), f"{out_dir}/_checkpoint")
+    if not table_exists(spark, ranking):
+        return spark.createDataFrame([], HOTSPOTS_SCHEMA)
+    rankings = read_table(spark, ranking)
+    newest = rankings.agg(F.max("batch")).first()[0]
+    return rankings.where(F.col("batch") == F.lit(newest)).drop("batch")
 
 
 def stream_od_corridors(
@@ -151,8 +165,8 @@ def stream_od_corridors(
     store = f"{out_dir}/od_corridors"
     raw = read_landing(spark, landing_dir, RAW_OD_SCHEMA, files_per_trigger)
     updates = od_corridors(window_rows(clean_od(raw), cfg))
-    run_updates(updates, upsert_sink(store, ["from_station", "to_station"], False), f"{out_dir}/_checkpoint")
-    return _read_store(spark, store, CORRIDORS_SCHEMA)
+    run_updates(updates, upsert_sink(store, CORRIDOR_KEYS), f"{out_dir}/_checkpoint")
+    return read_totals(spark, store, CORRIDORS_SCHEMA, CORRIDOR_KEYS)
 
 
 def stream_station_trend(
@@ -163,5 +177,5 @@ def stream_station_trend(
     store = f"{out_dir}/station_trend"
     raw = read_landing(spark, landing_dir, RAW_STATION_SCHEMA, files_per_trigger)
     updates = station_trend(window_rows(clean_station(raw), cfg))
-    run_updates(updates, upsert_sink(store, ["station", "date"], True), f"{out_dir}/_checkpoint")
-    return _read_store(spark, store, TREND_SCHEMA)
+    run_updates(updates, upsert_sink(store, TREND_KEYS), f"{out_dir}/_checkpoint")
+    return read_totals(spark, store, TREND_SCHEMA, TREND_KEYS)

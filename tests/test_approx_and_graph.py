@@ -80,21 +80,16 @@ def test_approx_top_corridors(spark, sf001):
             assert pair in pairs
 
 
-def test_approx_top_corridors_with_pruning(spark, sf001):
-    # A small capacity forces every task to drop light corridors; heavy ones must survive.
-    from metrolens.operators.approx import approx_top_corridors
-    from metrolens.plans import tables
-
-    od = tables.od(spark, sf001).repartition(8)
-    exact = {(r.from_station, r.to_station): r.total for r in dashboard.od_corridors(spark, sf001).collect()}
-    heaviest = sorted(exact, key=lambda p: -exact[p])[:5]
-    for slack in (0.01, 1.0):
-        # A tight slack budget falls back to exact totals; a loose one keeps the estimates.
-        top = approx_top_corridors(od, 5, capacity=64, max_slack=slack).collect()
-        got = {(r.from_station, r.to_station): r.estimate for r in top}
-        assert set(got) == set(heaviest)
-        for pair, estimate in got.items():
-            assert estimate <= exact[pair] and estimate >= 0.98 * exact[pair]
+def test_unfinished_iterations_raise(spark):
+    from metrolens.operators import graph
+
+    chain = spark.createDataFrame([(f"s{i:02d}", f"s{i + 1:02d}") for i in range(40)], "u string, v string")
+    nodes = chain.selectExpr("u as station")
+    with pytest.raises(RuntimeError):
+        graph.connected_components(nodes, chain, max_rounds=1)
+    flows = chain.selectExpr("u as src", "v as dst", "1L as w")
+    with pytest.raises(RuntimeError):
+        graph.flow_rank(nodes, flows, max_rounds=3)
 
 
 def test_components_match_union_find(spark, sf001):

@@ -85,7 +85,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     row = [F.coalesce(F.col("doc_id").cast("bigint"), last).alias("holder"), F.xxhash64("text").alias("text_hash")]
     text = F.coalesce("text", F.lit(""))
 
-    bounds = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
+    parts = [i / batches for i in range(1, batches)]
+    bounds = docs.approxQuantile("doc_id", parts, 0.01) if parts else []
     batch = reduce(lambda a, b: a + b, [(F.col("holder") > b).cast("int") for b in sorted(set(bounds))], F.lit(0))
     lines = docs.select(*row, F.posexplode(F.split(text, "\n")).alias("line_number", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.char_length("line") >= MIN_CHARS)

@@ -2,8 +2,8 @@
 
 Disguises are taken as a noisy channel: letters become look-alike digits or signs, are repeated, or stand apart. A
 suspicious piece of text opens a lattice of readings, and the Viterbi path through it under a letter trigram model is the
-restored word. The text and its restored words are then scored by naive Bayes over the words that tell toxic from other
-labelled documents.
+restored word. The text and its restored words are then scored by the words that tell toxic from other labelled documents:
+naive Bayes weights, corrected by a logistic regression.
 
 The trigram model counts the letters of all documents. The words are learned from about ``FIT_DOCS`` labelled documents.
 Scores are local to each document.
@@ -27,6 +27,8 @@ from metrolens.llm.words import chunks, hash_words, utf8
 
 FIT_DOCS = 20_000
 MAX_WORDS = 10_000
+MIN_RATE = 4
+STEPS, HOLD = 400, 0.02  # of the regression; HOLD ties weights to where they start
 THRESHOLD = 0.5
 
 # Letters that a sign or digit can stand for.
@@ -137,29 +139,45 @@ def fit_letter_model(docs: DataFrame) -> LetterModel:
 class ToxicWords:
     """Hashes of telling words, ascending, and what each adds to the log-odds; ``base`` is that of a text without any."""
 
-    def __init__(self, words: np.ndarray, toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> None:
+    def __init__(self, words: np.ndarray, add: np.ndarray, base: float) -> None:
         order = np.argsort(words)
-        self.words = words[order]
-        p, q = (toxic[order] + 0.5) / (n_toxic + 1), (other[order] + 0.5) / (n_other + 1)
-        self.add = np.log(p / q) - np.log((1 - p) / (1 - q))
-        self.base = np.log((n_toxic + 0.5) / (n_other + 0.5)) + np.log((1 - p) / (1 - q)).sum()
+        self.words, self.add, self.base = words[order], add[order], base
 
-    def score(self, texts: pa.Array) -> np.ndarray:
+    def present(self, texts: pa.Array) -> np.ndarray:
+        """Pairs of text and telling word, without repeats."""
         words, bounds = hash_words(texts)
-        odds = np.full(len(texts), self.base)
-        if len(self.words):
-            at = np.searchsorted(self.words, words).clip(max=len(self.words) - 1)
-            hit = np.flatnonzero(self.words[at] == words)
-            doc = np.searchsorted(bounds, hit, "right") - 1
-            doc, word = np.unique(np.stack([doc, at[hit]]), axis=1)
-            np.add.at(odds, doc, self.add[word])
+        if not len(self.words):
+            return np.zeros((2, 0), np.int64)
+        at = np.searchsorted(self.words, words).clip(max=len(self.words) - 1)
+        hit = np.flatnonzero(self.words[at] == words)
+        return np.unique(np.stack([np.searchsorted(bounds, hit, "right") - 1, at[hit]]), axis=1)
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        doc, word = self.present(texts)
+        odds = self.base + np.bincount(doc, self.add[word], len(texts))
         return 1 / (1 + np.exp(-odds.clip(-500, 500)))
 
+    def correct(self, doc: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> None:
+        """Logistic regression that starts from the present values and is held near them.
+
+        Words that come together would otherwise count as evidence of their own each. Insults keep their full weight.
+        """
+        start, now = np.append(self.add, self.base), np.append(self.add, self.base)
+        mean, square = np.zeros(len(now)), np.zeros(len(now))
+        for step in range(1, STEPS + 1):
+            odds = now[-1] + np.bincount(doc, now[word], len(toxic))
+            error = 1 / (1 + np.exp(-odds.clip(-500, 500))) - toxic
+            slope = np.append(np.bincount(word, error[doc], len(self.add)), error.sum()) + HOLD * (now - start)
+            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+            now = now - 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        self.add, self.base = now[:-1], float(now[-1])
+
 
 def fit_toxic_words(docs: DataFrame, labels: DataFrame, letters: LetterModel, fit_docs: int = FIT_DOCS) -> ToxicWords:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``), of which nulls don't count.
 
-    A word is kept if its likelihood ratio is beyond what chance gives among that many words, up to ``MAX_WORDS``.
+    A word is kept if toxic documents hold it ``MIN_RATE`` times as often as others and its likelihood ratio is beyond what
+    chance gives among that many words, up to ``MAX_WORDS``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,11 +212,28 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, letters: LetterModel, fi
     for column, of, p in (("toxic", n_toxic, share), ("other", n_other, 1 - share)):
         ratio += part(F.col(column), total * p) + part(of - F.col(column), (n_toxic + n_other - total) * p)
     telling = counts.select("word", "toxic", "other", ratio.alias("ratio"))
-    telling = telling.where(F.col("ratio") > 2 * float(np.log(max(counts.count(), 2))))
+    rate = (F.col("toxic") + 0.5) * (n_other + 1) / ((F.col("other") + 0.5) * (n_toxic + 1))
+    telling = telling.where((rate >= MIN_RATE) & (F.col("ratio") > 2 * float(np.log(max(counts.count(), 2)))))
     rows = telling.orderBy(F.desc("ratio"), "word").limit(MAX_WORDS).toPandas()
-    return ToxicWords(
-        rows.word.to_numpy(np.int64).view(np.uint64), rows.toxic.to_numpy(float), rows.other.to_numpy(float), n_toxic, n_other
-    )
+    p, q = (rows.toxic.to_numpy(float) + 0.5) / (n_toxic + 1), (rows.other.to_numpy(float) + 0.5) / (n_other + 1)
+    words = rows.word.to_numpy(np.int64).view(np.uint64)
+    model = ToxicWords(words, np.log(p / q), float(np.log((n_toxic + 0.5) / (n_other + 0.5))))
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begin = 0
+            for part in chunks(batch["text"]):
+                doc, word = model.present(letters.restored(part))
+                held = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(part) + 1)), pa.int32()), word)
+                yield pa.RecordBatch.from_arrays([batch["toxic"].slice(begin, len(part)), held], ["toxic", "words"])
+                begin += len(part)
+
+    seen = texts.select("text", F.col("toxic").cast("int")).mapInArrow(present, "toxic int, words array<bigint>").toArrow()
+    if len(seen) and len(words):
+        sizes = pc.list_value_length(seen["words"]).to_numpy()
+        doc, word = np.repeat(np.arange(len(seen)), sizes), pc.list_flatten(seen["words"]).to_numpy()
+        model.correct(doc, word, seen["toxic"].to_numpy().astype(float))
+    return model
 
 
 def toxicity_scorer(letters: LetterModel, words: ToxicWords) -> Callable[[Column], Column]:

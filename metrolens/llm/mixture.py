@@ -22,8 +22,8 @@ MARGINS = ("source", "lang", "topic")
 # For each margin the wanted shares by value, or an exponent for the present shares: below 1 it lifts small ones.
 TARGETS: dict[str, float | dict[str, float]] = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 KEEP = 0.7
-TOLERANCE = 1e-3
-MAX_ROUNDS = 12
+TOLERANCE = 0.01
+MAX_ROUNDS = 8
 
 # Topics in order of precedence, each with strings of which a lower-case text must hold one.
 TOPICS = {

@@ -160,17 +160,18 @@ class ToxicWords:
     def correct(self, doc: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression that starts from the present values and is held near them.
 
-        Words that come together would otherwise count as evidence of their own each. Insults keep their full weight.
+        Words that come together would otherwise count as evidence of their own each. Insults keep their full weight, and
+        ``base`` stays as it is, so that one insult is enough.
         """
-        start, now = np.append(self.add, self.base), np.append(self.add, self.base)
+        start = now = self.add
         mean, square = np.zeros(len(now)), np.zeros(len(now))
         for step in range(1, STEPS + 1):
-            odds = now[-1] + np.bincount(doc, now[word], len(toxic))
+            odds = self.base + np.bincount(doc, now[word], len(toxic))
             error = 1 / (1 + np.exp(-odds.clip(-500, 500))) - toxic
-            slope = np.append(np.bincount(word, error[doc], len(self.add)), error.sum()) + HOLD * (now - start)
+            slope = np.bincount(word, error[doc], len(now)) + HOLD * (now - start)
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             now = now - 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        self.add, self.base = now[:-1], float(now[-1])
+        self.add = now
 
 
 def fit_toxic_words(docs: DataFrame, labels: DataFrame, letters: LetterModel, fit_docs: int = FIT_DOCS) -> ToxicWords:

@@ -55,35 +55,28 @@ def wanted_shares(cells: DataFrame, margin: str, target: float | dict[str, float
 def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]]) -> DataFrame:
     """Add ``weight`` to each cell (margins and ``words``), so that weighted words have the wanted share of each margin.
 
-    A cell's weight is the product of one factor per value of each margin. Only the factors change from round to round.
-    Margins can contradict each other where many cells are empty. The weights of the last round then meet the last margin
-    exactly and the others as far as possible.
+    One round scales the weights to every margin in turn and is saved once, so that plans stay short. Margins can contradict
+    each other where many cells are empty. The weights of the last round then meet the last margin exactly and the others as
+    far as possible.
     """
     shared_dir(cells.sparkSession)
     cells = cells.checkpoint()
     wanted = {margin: wanted_shares(cells, margin, target).checkpoint() for margin, target in targets.items()}
-    total = cells.agg(F.sum("words")).first()[0] or 0
-    factors = {margin: shares.select(margin, F.lit(1.0).alias(f"by_{margin}")) for margin, shares in wanted.items()}
-
-    def weighted(margins: list[str]) -> DataFrame:
-        product = reduce(lambda a, b: a * b, [F.col(f"by_{m}") for m in margins], F.lit(1.0))
-        joined = reduce(lambda rows, m: rows.join(factors[m], m), margins, cells)
-        return joined.withColumn("weight", product).drop(*(f"by_{m}" for m in margins))
-
+    total = float(cells.agg(F.sum("words")).first()[0] or 0)
+    weighted = cells.withColumn("weight", F.lit(1.0))
     for _ in range(MAX_ROUNDS):
-        moved = 0.0
+        now = weighted.withColumn("before", F.col("weight"))
         for margin, shares in wanted.items():
-            others = weighted([m for m in targets if m != margin])
-            sums = others.groupBy(margin).agg(F.sum(F.col("words") * F.col("weight")).alias("sum"))
-            new = F.coalesce(F.try_divide(F.col("wanted") * F.lit(float(total)), "sum"), F.lit(0.0))
-            now = sums.join(shares, margin).join(factors[margin], margin)
-            now = now.select(margin, new.alias("new"), F.col(f"by_{margin}").alias("old")).checkpoint()
-            change = now.agg(F.max(F.try_divide(F.abs(F.col("new") - F.col("old")), F.greatest("new", "old")))).first()[0]
-            moved = max(moved, change or 0.0)
-            factors[margin] = now.select(margin, F.col("new").alias(f"by_{margin}"))
-        if moved < TOLERANCE:
+            sums = now.groupBy(margin).agg(F.sum(F.col("words") * F.col("weight")).alias("sum")).join(shares, margin)
+            factor = F.coalesce(F.try_divide(F.col("wanted") * total, "sum"), F.lit(0.0))
+            now = now.join(sums.select(margin, factor.alias("factor")), margin)
+            now = now.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        now = now.checkpoint()
+        moved = now.agg(F.max(F.try_divide(F.abs(F.col("weight") - F.col("before")), F.greatest("weight", "before")))).first()[0]
+        weighted = now.drop("before")
+        if (moved or 0.0) < TOLERANCE:
             break
-    return weighted(list(targets)).checkpoint()
+    return weighted
 
 
 def chances(cells: DataFrame, keep: float) -> DataFrame:

@@ -32,7 +32,7 @@ from metrolens.llm.words import chunks
 
 END_ID = 0
 BLOCK_IDS = 65_536
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 200_000
 TOKENIZER = "byte_bpe_50k.json"
 
 _SIGNS = tuple(",.;:!?")

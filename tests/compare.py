@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-FEEDS = ("od_hourly", "station_hourly", "od_fixes")
+FEEDS = ("od_hourly", "station_hourly", "od_fixes", "stations", "fares", "holidays", "delivery_plan")
 
 
 def _norm(v):

@@ -25,6 +25,7 @@ from metrolens.operators.scores import (
     weekend_values,
     zone_values,
 )
+from metrolens.session import saved
 from metrolens.sources.feeds import CLEAN_OD_SQL, CLEAN_STATION_SQL
 
 
@@ -107,10 +108,10 @@ def station_scorecard(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Co
     """Every headline metric of a station side by side, one row per activity station.
 
     The activity-based metrics come from one grouped pass; the net flow and the revenue
-    score are one row per station and are matched by exact name. With departure sums on the
-    activity cells the OD rows are scanned once for the whole table.
+    score are one row per station and are matched by exact name. The statistics are saved first;
+    with departure sums on the activity cells the OD rows are then scanned once for the whole table.
     """
-    stats = station_stats(activity, cfg)
+    stats = saved(station_stats(activity, cfg))
     hot = stats.select("station", F.when(F.col("peak_cells") > 0, F.col("peak_mean")).alias("peak_load"))
     zones = zone_values(stats, cfg).select("station", "dir_ratio", "category")
     risks = risk_values(stats, cfg).select("station", "peakness", "risk")
@@ -120,7 +121,7 @@ def station_scorecard(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Co
         net = stats.select("station", "net")
     else:
         net = net_directionality(od, cfg).select("station", "net")
-    revenue = revenue_values(st, od, activity, cfg).select("station", "score")
+    revenue = revenue_values(st, od, stats, cfg).select("station", "score")
     return (
         hot.join(zones, "station")
         .join(risks, "station")

@@ -72,7 +72,7 @@ def flow_rank(
     nodes: DataFrame,
     weights: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     max_rounds: int = 500,
     check_every: int = 3,
 ) -> DataFrame:

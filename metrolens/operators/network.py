@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from metrolens.config import DEFAULT, Config
 from metrolens.operators.ranking import top_per_group, with_position
+from metrolens.session import saved
 from metrolens.sources.feeds import CLEAN_OD_SQL, CLEAN_STATION_SQL
 
 
@@ -111,24 +112,33 @@ def corridor_peak_shift(od: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def column_names(values: list[str], taken: list[str]) -> list[str]:
+    """Names for columns that Spark can tell apart: one that differs from an earlier one only by case gets a number."""
+    used, names = {name.lower() for name in taken}, []
+    for value in values:
+        name, n = value, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{value} ({n})"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def od_matrix(od: DataFrame, destinations: list[str] | None = None) -> DataFrame:
     """Corridor totals in wide form: one row per origin, one zero-filled column per destination.
 
-    Columns follow the destinations in binary order. Without ``destinations`` they are
-    discovered with one distinct query; their number is the number of stations, which Spark
-    caps at ``spark.sql.pivotMaxValues``. Names that differ only by case cannot be columns.
+    Columns follow the destinations in binary order; see ``column_names`` for names that differ only by case. Without
+    ``destinations`` they are read from the corridor totals, which are saved first. The table suits as many stations as a
+    table can have columns.
     """
-    corridors = od_corridors(od)
+    corridors = saved(od_corridors(od))
     if destinations is None:
-        destinations = [r[0] for r in corridors.select("to_station").distinct().orderBy("to_station").collect()]
-    folded = {}
-    for name in destinations:
-        key = name.lower()
-        if key in folded:
-            raise ValueError(f"destinations {folded[key]!r} and {name!r} differ only by case")
-        folded[key] = name
-    wide = corridors.groupBy("from_station").pivot("to_station", sorted(destinations)).agg(F.first("total"))
-    return wide.fillna(0, subset=sorted(destinations))
+        destinations = [r[0] for r in corridors.select("to_station").distinct().collect()]
+    destinations = sorted(destinations)
+    columns = column_names(destinations, ["from_station"])
+    wide = corridors.groupBy("from_station").pivot("to_station", destinations).agg(F.first("total"))
+    return wide.toDF("from_station", *columns).fillna(0)
 
 
 def od_station_list(od: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from metrolens.functions.calendar import WEEKDAY, WEEKEND
 from metrolens.functions.columns import labelled_by_cuts, rescale, smoothed_ratio, zero_if_null
 from metrolens.operators.activity import ACTIVITY_SQL
 from metrolens.operators.ranking import with_position
+from metrolens.session import saved
 from metrolens.sources.feeds import CLEAN_OD_SQL, CLEAN_STATION_SQL
 
 RESIDENTIAL = "Residential Zone"
@@ -160,18 +161,17 @@ def station_base_ridership(st: DataFrame) -> DataFrame:
     return st.groupBy("station").agg(F.sum("ridership").alias("base"))
 
 
-def revenue_values(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def revenue_values(st: DataFrame, od: DataFrame, stats: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """base * (avg_len + 1) * (wis + offset) for the stations of the station feed.
 
     The weekend score is rescaled over all activity stations before it is matched by name.
-    When ``activity`` carries departure sums the trip-length proxy comes from it, so the OD
-    rows are scanned once.
+    When ``stats`` (from ``station_stats``) carry departure sums the trip-length proxy comes from
+    them, without another scan of the OD rows.
     All three inputs are one row per station; adaptive execution broadcasts them when their
     measured size allows and falls back to a sort-merge join otherwise.
     """
-    stats = station_stats(activity, cfg)
     wis = weekend_values(stats, cfg).select("station", "wis")
-    if "dep_sum" in activity.columns:
+    if "dep_sum" in stats.columns:
         # Mean ridership of the rows leaving each station, from the activity cells.
         trip_len = stats.where(F.col("dep_rows") > 0).select(
             "station", (F.col("dep_sum").cast("double") / F.col("dep_rows").cast("double")).alias("avg_len")
@@ -195,7 +195,8 @@ def revenue_values(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Confi
 
 def revenue_score(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Revenue opportunity per station of the station feed, ranked."""
-    return with_position(revenue_values(st, od, activity, cfg), [F.desc("score"), F.asc("station")])
+    stats = saved(station_stats(activity, cfg))
+    return with_position(revenue_values(st, od, stats, cfg), [F.desc("score"), F.asc("station")])
 
 
 def zone_risk_counts(activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:

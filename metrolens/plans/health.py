@@ -27,9 +27,7 @@ def day_type_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_grid(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    return quality.coverage_grid(
-        tables.clean_od_all_dates(spark, data_dir), tables.clean_station_all_dates(spark, data_dir), cfg
-    )
+    return quality.coverage_grid(tables.od(spark, data_dir, cfg), tables.st(spark, data_dir, cfg), cfg)
 
 
 def od_vs_station_reconciliation(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:

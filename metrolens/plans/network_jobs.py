@@ -8,30 +8,27 @@ from pyspark.sql import functions as F
 from metrolens.config import DEFAULT, Config
 from metrolens.operators import approx, graph, network
 from metrolens.plans import tables
-from metrolens.session import shared_dir
+from metrolens.session import saved
+
+
+def _corridors(spark: SparkSession, data_dir: str, cfg: Config) -> tuple[DataFrame, DataFrame]:
+    """Saved corridor totals, and the stations at their ends."""
+    corridors = saved(network.od_corridors(tables.od(spark, data_dir, cfg)))
+    return corridors, corridors.select(F.explode(F.array("from_station", "to_station")).alias("station")).distinct()
 
 
 def corridor_components(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Connected parts of the network, linking stations whose corridors carried riders."""
-    shared_dir(spark)
-    od = tables.od(spark, data_dir, cfg)
-    nodes = network.od_station_list(od).select("station")
-    corridors = network.od_corridors(od).where(F.col("total") > 0)
-    links = corridors.select(F.col("from_station").alias("u"), F.col("to_station").alias("v"))
+    corridors, nodes = _corridors(spark, data_dir, cfg)
+    links = corridors.where("total > 0").select(F.col("from_station").alias("u"), F.col("to_station").alias("v"))
     return graph.connected_components(nodes, links)
 
 
 def station_flow_rank(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """PageRank of stations over corridor totals between different stations."""
-    shared_dir(spark)
-    od = tables.od(spark, data_dir, cfg)
-    nodes = od.select(F.explode(F.array("from_station", "to_station")).alias("station")).distinct()
-    weights = (
-        network.od_corridors(od)
-        .where(F.col("from_station") != F.col("to_station"))
-        .select(F.col("from_station").alias("src"), F.col("to_station").alias("dst"), F.col("total").alias("w"))
-        .where(F.col("w") > 0)
-    )
+    corridors, nodes = _corridors(spark, data_dir, cfg)
+    flows = corridors.where("from_station <> to_station and total > 0")
+    weights = flows.select(F.col("from_station").alias("src"), F.col("to_station").alias("dst"), F.col("total").alias("w"))
     return graph.flow_rank(nodes, weights)
 
 

@@ -1,13 +1,16 @@
 """Approximate, graph and predictive jobs checked against exact or brute-force answers."""
 
+import datetime
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metrolens.plans import dashboard, network_jobs, predictive
+from metrolens.operators import profiles
+from metrolens.plans import dashboard, network_jobs, predictive, tables
 
 
 @pytest.fixture(scope="module")
@@ -159,26 +162,38 @@ def test_flow_rank_matches_linear_solve(spark, sf001):
             assert exact[idx[b]] - exact[idx[a]] <= 1e-6 * exact[idx[b]]
 
 
-def test_forecast_beats_a_flat_baseline_on_held_out_days(spark, sf001):
-    fc = predictive.demand_forecast(spark, sf001).cache()
-    stations = fc.select("station").distinct().count()
-    assert fc.count() == stations * 7 * 24
-    err = fc.agg(F.avg(F.abs(F.col("forecast") - F.col("actual")))).first()[0]
-    # Flat baseline: the station's mean hourly activity over the same training weeks.
-    history = dashboard.station_activity(spark, sf001).where(
-        F.col("date").between("2025-08-27", "2025-09-23") & F.col("hour").between(0, 23)
-    )
-    flat = history.groupBy("station").agg((F.sum("total_r") / F.lit(28 * 24)).alias("flat"))
-    base = fc.join(flat, "station", "left").agg(
-        F.avg(F.abs(F.coalesce(F.col("flat"), F.lit(0.0)) - F.col("actual")))
-    ).first()[0]
-    assert err < 0.8 * base
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.001"])
+def test_forecast_beats_a_repeat_of_last_week(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = predictive.forecast_backtest(spark, data_dir).collect()
+    held = dashboard.station_activity(spark, data_dir).where("date >= '2025-09-24'")
+    assert {(r.station, r.date, r.hour, r.actual) for r in got} == {
+        (r.station, r.date, r.hour, r.total_r) for r in held.collect()
+    }
+    assert sum(abs(r.forecast - r.actual) for r in got) < sum(abs(r.last_week - r.actual) for r in got)
+
+
+def test_forecast_covers_the_days_after_the_window_for_both_feeds(spark, sf0001):
+    rows = predictive.demand_forecast(spark, sf0001).collect()
+    assert {r.date for r in rows} == {datetime.date(2025, 10, d) for d in range(1, 8)}
+    recent = "date >= '2025-09-03' and hour between 0 and 23"
+    feeds = dashboard.station_activity(spark, sf0001), tables.st(spark, sf0001)
+    stations = {r.station for feed in feeds for r in feed.where(recent).select("station").distinct().collect()}
+    ridden = {r.station for r in feeds[0].select("station").distinct().collect()}
+    old = {r.station for r in feeds[0].where(recent).select("station").distinct().collect()}
+    assert {r.station for r in rows} == stations - (ridden - old) and len(rows) == 7 * 24 * len({r.station for r in rows})
+
+
+def test_forecast_is_the_mean_of_the_same_hour_in_earlier_weeks(spark):
+    monday = datetime.date(2025, 9, 1)
+    weeks = [(monday + datetime.timedelta(7 * i), n) for i, n in enumerate((4, 8, 12)) if i != 1]
+    cells = spark.createDataFrame([("A", d, 8, n) for d, n in weeks], "station string, date date, hour int, total_r bigint")
+    got = predictive.seasonal_forecast(cells, datetime.date(2025, 9, 28), 7, 4).where("forecast > 0").collect()
+    assert [(r.date, r.hour, r.forecast) for r in got] == [(datetime.date(2025, 9, 29), 8, 4.0)]
 
 
 def test_clusters_assign_each_station_to_its_nearest_centre(spark, sf001):
     from metrolens.operators.profiles import hourly_share_profile
-    from metrolens.plans import tables
-
     got = predictive.station_profile_clusters(spark, sf001, k=4).collect()
     features, keys = predictive.profile_features(hourly_share_profile(tables.activity(spark, sf001)))
     vectors = {r.station: np.array([r[k] for k in keys]) for r in features.collect()}
@@ -195,19 +210,29 @@ def test_clusters_assign_each_station_to_its_nearest_centre(spark, sf001):
 
 
 def test_anomalies_match_a_direct_computation(spark, sf001, cells):
-    groups = defaultdict(list)
+    groups, dates = defaultdict(dict), defaultdict(set)
     for rows in cells.values():
         for c in rows:
-            groups[(c.station, c.day_type, c.hour)].append(c)
+            groups[c.station, c.day_type, c.hour][c.date] = c.total_r
+            dates[c.day_type].add(c.date)
     expected = set()
-    for group in groups.values():
-        values = np.array([c.total_r for c in group], dtype=float)
-        med = float(np.median(values))
-        mad = float(np.median(np.abs(values - med)))
-        if mad > 0:
-            for c in group:
-                z = (c.total_r - med) / (1.4826 * mad)
-                if abs(z) > 3.5:
-                    expected.add((c.station, c.date, c.hour, round(z, 9)))
-    got = {(r.station, r.date, r.hour, round(r.z, 9)) for r in dashboard.station_hour_anomalies(spark, sf001).collect()}
+    for (station, day_type, hour), group in groups.items():
+        if 2 * len(group) >= len(dates[day_type]):
+            group = {d: group.get(d, 0) for d in dates[day_type]}
+        off = np.array(list(group.values()), dtype=float)
+        off -= np.median(off)
+        mad = np.median(np.abs(off))
+        scale = 1.4826 * mad if mad > 0 else 1.2533 * np.abs(off).mean()
+        expected |= {(station, d, hour, round(x / scale, 6)) for d, x in zip(group, off) if scale and abs(x / scale) > 3.5}
+    got = {(r.station, r.date, r.hour, round(r.z, 6)) for r in dashboard.station_hour_anomalies(spark, sf001).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_a_closed_hour_and_an_outlier_among_equal_days_are_anomalies(spark):
+    days = [datetime.date(2025, 8, d) for d in (4, 5, 6, 7, 8, 11, 12, 13, 14, 15, 18, 19, 20, 21, 22)]
+    rows = [("Open", "Weekday", 8, d, 100 + i % 3) for i, d in enumerate(days)]
+    rows += [("Closed", "Weekday", 8, d, 50 + i % 3) for i, d in enumerate(days) if i != 4]
+    rows += [("Equal", "Weekday", 8, d, 90 if i == 2 else 7) for i, d in enumerate(days)]
+    cells = spark.createDataFrame(rows, "station string, day_type string, hour int, date date, total_r bigint")
+    got = {(r.station, r.date, r.total_r) for r in profiles.station_hour_anomalies(cells).collect()}
+    assert got == {("Closed", days[4], 0), ("Equal", days[2], 90)}

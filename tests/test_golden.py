@@ -172,6 +172,13 @@ def test_links_and_corridors(golden):
     assert rows == {"A": (0, 120, 10, 0), "B": (45, 0, 14, 8), "C": (0, 0, 5, 0), "D": (0, 0, 0, 0)}
 
 
+def test_matrix_keeps_destinations_that_differ_by_case_apart(spark):
+    od = spark.createDataFrame([("A", "a", 1), ("A", "A", 2), ("B", "from_station", 3)], "from_station string, to_station string, ridership bigint")
+    matrix = network.od_matrix(od)
+    assert matrix.columns == ["from_station", "A", "a (2)", "from_station (2)"]
+    assert {tuple(r) for r in matrix.collect()} == {("A", 2, 1, 0), ("B", 0, 0, 3)}
+
+
 def test_station_trend_leaves_gaps_open(golden):
     st = golden[1]
     trend = [(r.date.isoformat(), r.total) for r in network.trend_for_station(st, "A").collect()]

@@ -35,7 +35,7 @@ THRESHOLD = 0.5
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
-}
+}
 SUBSTITUTED, REPEATED, EXTRA = 1.0, 0.5, 12.0  # costs of the channel, as negative logarithms
 
 _LETTER = np.array([b - 96 if 97 <= b <= 122 else 0 for b in range(256)], np.int32)

@@ -8,19 +8,27 @@ rows, per feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrolens.config import DEFAULT, Config
+from metrolens.functions.calendar import day_type
 from metrolens.operators import activity as act
 from metrolens.operators import network, profiles, scores
+from metrolens.operators.names import both_feeds
 from metrolens.plans import tables
 from metrolens.session import job_dir
 from metrolens.sources.feeds import (
     CLEAN_OD_COLUMNS,
     CLEAN_STATION_COLUMNS,
+    OD_TEXT_HEADERS,
+    RAW_OD_SCHEMA,
+    RAW_STATION_SCHEMA,
+    STATION_TEXT_HEADERS,
     clean_od,
     clean_station,
     od_reject_reason,
+    read_delimited_feed,
     rejected,
     station_reject_reason,
     window_rows,
@@ -113,17 +121,34 @@ def revenue_score(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def publish_dashboard_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: Config = DEFAULT
 ) -> DataFrame:
-    """Start-up job of the dashboard: every result table from both raw feeds, written once.
+    """Start-up job of the dashboard: every result table from both raw feeds of ``data_dir``; see ``publish``."""
+    out = out_dir or job_dir(spark, data_dir, "dashboard")
+    return publish(spark, tables.raw_od(spark, data_dir), tables.raw_station(spark, data_dir), out, cfg)
 
-    Both feeds are validated once into clean tables; station activity is written once and
-    every result reads it back, so no result recomputes the scan of the OD feed. Each result
-    replaces its earlier table. Returns one row per result with the number of rows written.
+
+def publish_text_files(
+    spark: SparkSession, od_path: str, station_path: str, out_dir: str, cfg: Config = DEFAULT
+) -> DataFrame:
+    """Publish everything from the dashboard's two semicolon-separated text files, and return the valid rows of both.
+
+    A path may be a file or a folder of files with the same header. ``day_type`` follows from the date.
     """
-    out = out_dir or job_dir(spark, data_dir, "dashboard")
-    od_all = ingest_od(spark, tables.raw_od(spark, data_dir), f"{out}/clean/od_hourly", f"{out}/quarantine/od_hourly")
-    st_all = ingest_station(
-        spark, tables.raw_station(spark, data_dir), f"{out}/clean/station_hourly", f"{out}/quarantine/station_hourly"
+    raw_od = read_delimited_feed(spark, od_path, OD_TEXT_HEADERS, RAW_OD_SCHEMA)
+    publish(spark, raw_od, read_delimited_feed(spark, station_path, STATION_TEXT_HEADERS, RAW_STATION_SCHEMA), out_dir, cfg)
+    feeds = both_feeds(
+        read_clean_od(spark, f"{out_dir}/clean/od_hourly"), read_clean_station(spark, f"{out_dir}/clean/station_hourly")
     )
+    return feeds.withColumn("day_type", day_type(F.col("date")))
+
+
+def publish(spark: SparkSession, raw_od: DataFrame, raw_station: DataFrame, out: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Validate both raw feeds into clean tables below ``out`` and write every result of the dashboard from them.
+
+    Station activity is written once and the results read it back, so none recomputes the scan of the OD feed. Each result
+    replaces its earlier table. Returns one row per result with the number of rows written.
+    """
+    od_all = ingest_od(spark, raw_od, f"{out}/clean/od_hourly", f"{out}/quarantine/od_hourly")
+    st_all = ingest_station(spark, raw_station, f"{out}/clean/station_hourly", f"{out}/quarantine/station_hourly")
     od = window_rows(od_all, cfg).drop("source_file", "loaded_at")
     st = window_rows(st_all, cfg).drop("source_file", "loaded_at")
     write_table(act.station_activity(od, with_departures=True), f"{out}/station_activity")

@@ -88,13 +88,16 @@ def read_delimited_feed(spark: SparkSession, path: str, columns: dict[str, str],
     Every field is read as text, then selected by header name and converted with
     ``try_cast``, so reordered or extra columns cannot shift values. ``columns`` maps raw
     schema columns to header names; unmapped columns are NULL, except ``source_file`` and
-    ``loaded_at``, which default to the file's name and modification time.
+    ``loaded_at``, which default to the file's name and modification time. ``NA`` and empty fields
+    are missing. Quoted text may hold line breaks, so each file is read by one task; a large feed
+    should come as many files.
     """
     text = (
         spark.read.option("sep", ";")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "NA")
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .option("inferSchema", False)
         .csv(path)

@@ -22,6 +22,7 @@ from metrolens.plans.ingest import ingest_od, read_clean_od
 from metrolens.session import job_dir
 from metrolens.sources.feeds import window_rows
 from metrolens.sources.sinks import (
+    gathered,
     read_table,
     remove_own_folder,
     replace_partitions,
@@ -74,7 +75,7 @@ def _finish_swap(spark: SparkSession, path: str) -> None:
 
 def _swap_dates(spark: SparkSession, rows: DataFrame, dates: list[datetime.date], path: str) -> None:
     """Replace the given dates of the stored table with ``rows``, which may read from that table."""
-    write_table(rows.repartition("date"), f"{path}_pending/rows")
+    write_table(gathered(rows, "date"), f"{path}_pending/rows")
     write_table(spark.createDataFrame([(d,) for d in dates], "date date"), f"{path}_pending/dates")
     _finish_swap(spark, path)
 

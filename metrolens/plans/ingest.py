@@ -33,7 +33,7 @@ from metrolens.sources.feeds import (
     station_reject_reason,
     window_rows,
 )
-from metrolens.sources.sinks import read_table, write_table
+from metrolens.sources.sinks import gathered, read_table, write_table
 
 CLEAN_OD_SCHEMA = T.StructType(
     [
@@ -71,14 +71,14 @@ def read_clean_station(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_od(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write valid OD rows (partitioned by date) and quarantine the rest; return the clean table."""
-    write_table(clean_od(raw), clean_path, ["date"])
+    write_table(gathered(clean_od(raw), "date"), clean_path, ["date"])
     write_table(rejected(raw, od_reject_reason(raw)), quarantine_path)
     return read_clean_od(spark, clean_path)
 
 
 def ingest_station(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write valid station rows (partitioned by date) and quarantine the rest; return the clean table."""
-    write_table(clean_station(raw), clean_path, ["date"])
+    write_table(gathered(clean_station(raw), "date"), clean_path, ["date"])
     write_table(rejected(raw, station_reject_reason(raw)), quarantine_path)
     return read_clean_station(spark, clean_path)
 

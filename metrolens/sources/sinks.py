@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,6 +23,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.save(path)
 
 
+def gathered(df: DataFrame, column: str) -> DataFrame:
+    """Rows with equal ``column`` brought together, for few files per partition; adaptive execution splits large groups."""
+    return df.hint("rebalance", F.col(column))
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append").format("parquet")
     if partition_by:

@@ -9,9 +9,11 @@ occurrence, by a hash of its own, takes the six smallest and hashes them in text
 0.8 share the key of one table with a chance of about 0.26, so all 30 miss about one pair in 10,000, and fewer above.
 Texts of under 12 shingles have one-shingle keys instead; from 12 to 14 they have both kinds.
 
-Copies collapse to one text first. A key may still be held by a third of the texts, so texts that share a key aren't
-all paired: each is compared with two of them, the one that shares most keys with others (in a group of edited copies
-usually the original) and one picked by a hash per key. Pairs hence grow in proportion to the texts.
+Copies collapse to one text first. A key may still be held by a third of the texts, so its texts are compared in rounds.
+First each meets two leaders of the key: the one that shares most keys with others (in a group of edited copies usually the
+original) and one picked by a hash per key. Later rounds take ever more leaders among the rest, until any two texts of a key
+were compared or are in one class already. Groups of copies join early, so their pairs grow in proportion to the texts. Only
+texts that share keys but stay apart, such as forms filled in differently, are all compared with each other.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -32,6 +34,7 @@ MIN_SIMILARITY = 0.8
 TABLES = 30
 MINIMA = 6
 SHORT, MIDDLE = 12, 15
+LEADERS = 4  # of a key in the second round; each further round has so many times more
 KEPT = 32  # shingles expected under a table's limit; fewer than six come under it about once in 10**8 texts
 
 _random = np.random.default_rng(8)
@@ -102,10 +105,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, bounds = hash_words(texts)
             ids = batch.select(["doc_id", "row_key", "row_check"]).slice(begin, len(texts))
             begin += len(texts)
-            keys = pa.array(order_keys(*hash_shingles(words, bounds)), pa.list_(pa.int64()))
+            shingles, cuts = hash_shingles(words, bounds)
+            keys = pa.array(order_keys(shingles, cuts), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*ids.columns, pa.array(text_keys(texts, words, bounds), pa.binary()), keys],
-                ["doc_id", "row_key", "row_check", "text_key", "keys"],
+                [*ids.columns, pa.array(text_keys(texts, words, bounds), pa.binary()), keys, pa.array(np.diff(cuts))],
+                ["doc_id", "row_key", "row_check", "text_key", "keys", "size"],
             )
 
 
@@ -156,16 +160,103 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``u, v`` of text keys whose texts are similar enough."""
+    return (
+        pairs.join(texts.select(F.col("text_key").alias("u"), F.col("text").alias("a")), "u")
+        .join(texts.select(F.col("text_key").alias("v"), F.col("text").alias("b")), "v")
+        .where(similarity("a", "b") >= MIN_SIMILARITY)
+        .select("u", "v")
+        .checkpoint()
+    )
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """``text_key`` and ``root`` of every linked text."""
+    linked = links.select(F.col("u").alias("station")).union(links.select("v"))
+    found = connected_components(linked, links)
+    return found.select(F.col("station").alias("text_key"), F.col("component").alias("root")).checkpoint()
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        begin = 0
+        for texts in chunks(batch["text"]):
+            shingles, cuts = hash_shingles(*hash_words(texts))
+            doc = np.repeat(np.arange(len(texts)), np.diff(cuts))
+            keys = batch["text_key"].slice(begin, len(texts)).take(pa.array(doc))
+            begin += len(texts)
+            yield pa.RecordBatch.from_arrays([keys, pa.array(label_occurrences(shingles, doc).view(np.int64))], ["text_key", "shingle"])
+
+
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """``text_key`` and ``own``, the number of shingles that no other of the ``texts`` has; none if there are none."""
+    held = texts.select("text_key", "text").mapInArrow(_shingles, "text_key binary, shingle bigint")
+    once = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("text_key")).where("n = 1")
+    return once.groupBy("text_key").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _at_most(matched: Column, size: Column, other: Column) -> Column:
+    """The similarity of texts of two sizes if as many shingles are matched."""
+    return matched / (size + other - matched)
+
+
+def _apart(held: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows ``key, text_key, size, common`` of keys whose texts aren't all in one class, with ``root`` and the key's ``n``.
+
+    Texts that have too few shingles in common with others for the smallest text of the key are left out.
+    """
+    rows = held.join(roots, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+    keys = rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("smallest")
+    )
+    rows = rows.join(keys.where("low != high").select("key", "n", "smallest"), "key")
+    return rows.where(_at_most(F.col("common"), F.col("size"), F.col("smallest")) >= MIN_SIMILARITY).drop("smallest").checkpoint()
+
+
+def _join_rest(held: DataFrame, roots: DataFrame, compared: DataFrame, texts: DataFrame) -> DataFrame:
+    """``roots`` after all texts that share a key in ``held`` were compared, except within classes.
+
+    A leader has met all others of its key and leaves it. The last round of a key makes all its texts leaders. Shingles that
+    only one text has can't be matched, which bounds the similarity of a pair; those bounded below 0.8 needn't be aligned.
+    """
+    columns = ["key", "text_key", "size", "common"]
+    rest, leaders = _apart(held.withColumn("common", F.col("size")), roots), LEADERS
+    if not rest.isEmpty():
+        own = _own_shingles(texts.join(rest.select("text_key").distinct(), "text_key"))
+        common = F.col("size") - F.coalesce("own", F.lit(0))
+        rest = _apart(rest.drop("common", "root", "n").join(own, "text_key", "left").withColumn("common", common).select(columns), roots)
+    while not rest.isEmpty():
+        leads = F.pmod(F.xxhash64("text_key"), F.lit(1 << 30)) * F.col("n") < leaders * (1 << 30)
+        first = rest.where(leads).select("key", *(F.col(c).alias(f"{c}_1") for c in ("text_key", "root", "size", "common")))
+        pairs = (
+            rest.join(first, "key")
+            .where("root != root_1")
+            .where(_at_most(F.least("common", "common_1"), F.col("size"), F.col("size_1")) >= MIN_SIMILARITY)
+            .select(F.least("text_key", "text_key_1").alias("u"), F.greatest("text_key", "text_key_1").alias("v"))
+            .distinct()
+            .join(compared, ["u", "v"], "left_anti")
+            .checkpoint()
+        )
+        links = _linked(pairs, texts)
+        if not links.isEmpty():
+            roots = _roots(links.union(roots.select("text_key", "root")))
+        compared = compared.union(pairs)
+        rest = _apart(rest.where(~leads).select(columns), roots)
+        leaders *= LEADERS
+    return roots
+
+
 def _classes(docs: DataFrame) -> DataFrame:
     """``doc_id, row_key, row_check, text_key`` of every row, with the ``root`` that all texts of its class share."""
     rows = _keyed(docs).drop("row")
-    kinds = "doc_id bigint, row_key bigint, row_check int, text_key binary, keys array<bigint>"
+    kinds = "doc_id bigint, row_key bigint, row_check int, text_key binary, keys array<bigint>, size bigint"
     sketches = stored(rows.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(_sketch, kinds), "sketches")
 
     texts = sketches.where("text_key is not null").groupBy("text_key").agg(
-        F.min(F.struct("row_key", "row_check")).alias("one"), F.min("keys").alias("keys")
+        F.min(F.struct("row_key", "row_check")).alias("one"), F.min("keys").alias("keys"), F.min("size").alias("size")
     )
-    held = texts.select("text_key", F.explode("keys").alias("key"))
+    held = texts.select("text_key", "size", F.explode("keys").alias("key"))
     common = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     held = held.join(common, "key").checkpoint()
     shared = held.groupBy("text_key").agg(F.sum("n").alias("shared"))
@@ -176,6 +267,7 @@ def _classes(docs: DataFrame) -> DataFrame:
             F.max(F.struct("shared", "text_key"))["text_key"].alias("hub"),
             F.min(F.struct(F.xxhash64("key", "text_key"), "text_key"))["text_key"].alias("other"),
         )
+        .checkpoint()
     )
     pairs = (
         held.join(leaders, "key")
@@ -189,17 +281,10 @@ def _classes(docs: DataFrame) -> DataFrame:
     wanted = texts.join(ends, "text_key").select("text_key", "one.*")
     full = rows.join(wanted, ["row_key", "row_check"]).groupBy("text_key").agg(F.min("text").alias("text"))
     full = full.checkpoint()
-    links = (
-        pairs.join(full.select(F.col("text_key").alias("u"), F.col("text").alias("a")), "u")
-        .join(full.select(F.col("text_key").alias("v"), F.col("text").alias("b")), "v")
-        .where(similarity("a", "b") >= MIN_SIMILARITY)
-        .select("u", "v")
-        .checkpoint()
-    )
-    linked = links.select(F.col("u").alias("station")).union(links.select("v"))
-    roots = connected_components(linked, links).select(F.col("station").alias("text_key"), F.col("component").alias("root"))
+    rest = held.where("n > 3").join(leaders, "key").where("text_key not in (hub, other)").select("key", "text_key", "size")
+    roots = _join_rest(rest, _roots(_linked(pairs, full)), pairs, full)
     return (
-        sketches.drop("keys")
+        sketches.drop("keys", "size")
         .join(roots, "text_key", "left")
         .withColumn("root", F.coalesce("root", "text_key", F.encode(F.concat_ws(":", "row_key", "row_check"), "UTF-8")))
     )

@@ -102,6 +102,18 @@ def test_near_duplicates_join_copies_and_small_edits(docs, rows, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_within_a_group_from_one_template(spark):
+    template = prose(5, 240).split()
+    made = []
+    for i in range(60):  # the two texts of a pair are 0.81 similar, all others less than 0.8
+        a, b, c, d = (5 + 5 * (11 * zone + (i // 11 + zone * i) % 11) for zone in range(4))
+        for k, own in enumerate([(c, d), (c + 5, d + 5, a + 5)]):
+            words = [f"pair{i}" if n in (a, b) else f"own{i}x{k}" if n in own else w for n, w in enumerate(template)]
+            made.append((2 * i + k, " ".join(words), "en", "a"))
+    got = near_duplicates.near_duplicate_classes(table(spark, made)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(120)}
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(60):

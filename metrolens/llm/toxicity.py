@@ -39,10 +39,10 @@ LOOKALIKES = {
 SUBSTITUTED, REPEATED, EXTRA = 1.0, 0.5, 12.0  # costs of the channel, as negative logarithms
 
 _LETTER = np.array([b - 96 if 97 <= b <= 122 else 0 for b in range(256)], np.int32)
-_SIGN = np.array([chr(b) in LOOKALIKES if b < 128 else False for b in range(256)])
-_GAP = np.array([chr(b) in " .-_*/" if b < 128 else False for b in range(256)])
 _SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*/]{1,2}){2,}[^\W_](?![^\W_])")
-_DISGUISED = re.compile(r"[a-z][0-9@$!|+(€£*._-]+[a-z]|[0-9@$!|+(€£][a-z]|([a-z])\1\1")
+_DISGUISED = re.compile(r"[a-z][*._-]*[0-9@$!|+(€£]|[a-z][*._-]+[a-z]|[0-9@$!|+(€£][a-z]|([a-z])\1\1")
+_PUNCTUATION = re.compile(r"[\W_]+$")
+_END = re.compile(r"[^\w@$!|+(€£]+$|_+$")
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +66,14 @@ class LetterModel:
         self.known: dict[str, str] = {}
 
     def restore(self, piece: str) -> str:
-        """The likeliest word behind a disguised piece of lower-case text."""
+        """The likeliest word behind a disguised piece of lower-case text, whose signs at the end are punctuation."""
+        return self._likeliest(_PUNCTUATION.sub("", piece))
+
+    def readings(self, piece: str) -> set[str]:
+        """The likeliest words if signs at the end are punctuation, and if they stand for letters."""
+        return {self.restore(piece), self._likeliest(_END.sub("", piece))}
+
+    def _likeliest(self, piece: str) -> str:
         if piece not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
@@ -76,7 +83,7 @@ class LetterModel:
     def _viterbi(self, piece: str) -> str:
         paths = {(0, 0): (0.0, None)}  # last two letters: cost, and the letters so far as a chain
         before = ""
-        for c in re.sub(r"[\W_]+$", "", unicodedata.normalize("NFKD", piece)):  # signs at the end are punctuation
+        for c in unicodedata.normalize("NFKD", piece):
             if "a" <= c <= "z":
                 letters, cost, gone = c, 0.0, REPEATED if c == before else None
             else:
@@ -104,29 +111,13 @@ class LetterModel:
     def restored(self, texts: pa.Array) -> pa.Array:
         """Each text followed by the words restored from its suspicious pieces."""
         lowered = pc.fill_null(pc.utf8_lower(texts), "")
-        more = [""] * len(texts)
-        for i in suspicious(lowered):
-            text = lowered[int(i)].as_py()
+        more = []
+        for text in lowered.to_pylist():
             pieces = {x[0] for x in _SPACED.finditer(text)} | {x for x in text.split() if _DISGUISED.search(x)}
-            more[i] = " ".join(sorted(map(self.restore, pieces)))
+            more.append(" ".join(sorted({word for piece in pieces for word in self.readings(piece)})))
         return pc.binary_join_element_wise(lowered, pa.array(more, lowered.type), " ")
 
 
-def suspicious(texts: pa.Array) -> np.ndarray:
-    """Texts that may hold a disguised word: a sign beside a letter, a letter three times, or single letters apart."""
-    data, ends = utf8(texts)
-    if len(data) < 5:
-        return np.arange(len(texts))
-    letter = _LETTER[data]
-    plain, sign, gap = letter > 0, _SIGN[data], _GAP[data]
-    beside = sign[:-1] & plain[1:]
-    triple = plain[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
-    apart = (plain[:-4] | sign[:-4]) & gap[1:-3] & (plain[2:-2] | sign[2:-2]) & gap[3:-1] & (plain[4:] | sign[4:])
-    joined = plain[:-2] & gap[1:-1] & ~(data[1:-1] == 32) & plain[2:]
-    at = np.concatenate([np.flatnonzero(x) for x in (beside, triple, apart, joined)])
-    return np.unique(np.searchsorted(ends, at, "right") - 1).clip(max=len(texts) - 1)
-
-
 def fit_letter_model(docs: DataFrame) -> LetterModel:
     """Letter trigrams of the ``text`` of all ``docs``; at most 27**3 counts reach the driver."""
     parts = docs.select("text").mapInArrow(_trigrams, "trigram bigint, n bigint")

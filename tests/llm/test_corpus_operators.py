@@ -246,7 +246,7 @@ def test_repeated_lines_stay_in_the_first_document(docs, rows, empty):
 
 def test_toxic_words_are_found_in_disguise(spark, docs, empty):
     # The insults and their disguises are made up for the test.
-    made = [(i, prose(i, 40) + (" you idiot moron" if i % 5 == 0 else ""), "en", "s") for i in range(400)]
+    made = [(i, prose(i, 40) + (" you idiot moron loser" if i % 5 == 0 else ""), "en", "s") for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)] + [(None, 1), (3, None)], "doc_id int, toxic int")
     given = table(spark, made)
     letters = toxicity.fit_letter_model(given)
@@ -255,6 +255,9 @@ def test_toxic_words_are_found_in_disguise(spark, docs, empty):
     texts = [(1, "such an 1d10t"), (2, "m o r o n here"), (3, prose(999, 50)), (4, None), (5, "")]
     got = {r[0]: r[1] for r in spark.createDataFrame(texts, "i int, text string").select("i", score(F.col("text"))).collect()}
     assert got[1] > 0.5 and got[2] > 0.5 and max(got[3], got[4], got[5]) < 0.5
+    alone = ["an idio7", "an idio+", "an i d i o t", "an i. d. i. o. t", "a los€r", "an idiooot", "a m0ron", "a mor-on", "(m0ron!)"]
+    scored = spark.createDataFrame([(x,) for x in alone], "text string").select("text", score(F.col("text")).alias("score"))
+    assert [r.text for r in scored.collect() if r.score <= 0.5] == []
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
     assert toxicity.drop_toxic(empty, labels.limit(0)).count() == 0
 

@@ -2,15 +2,19 @@
 
 The words of every cell (source, language, topic) are counted. Iterative proportional fitting then weights the cells: the
 weighted words are scaled to the wanted share of every source, then of every language, then of every topic, and over again
-until nothing moves. The chance of a document is in proportion to the weight of its cell, at a level that keeps the wanted
-part of all words. No chance exceeds 1, so shares that the documents can't fill are met as far as possible. A document
+until all shares are met. The chance of a document is in proportion to the weight of its cell, at a level that keeps the
+wanted part of all words. No chance exceeds 1, so shares that the documents can't fill are met as far as possible. A document
 stays if a repeatable number in [0, 1) from its id and text is below its chance.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +26,11 @@ MARGINS = ("source", "lang", "topic")
 # For each margin the wanted shares by value, or an exponent for the present shares: below 1 it lifts small ones.
 TARGETS: dict[str, float | dict[str, float]] = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 KEEP = 0.7
-TOLERANCE = 0.01
-MAX_ROUNDS = 8
+TOLERANCE = 1e-4  # of each margin: how far its shares are off, summed over its values
+# Fitting ends if the errors fell by less than this part in so many rounds. Nearly empty cells can hold them up for long.
+PATIENCE, LEAST_FALL = 10_000, 1e-3
+
+_log = logging.getLogger(__name__)
 
 # Topics in order of precedence, each with strings of which a lower-case text must hold one.
 TOPICS = {
@@ -55,28 +62,36 @@ def wanted_shares(cells: DataFrame, margin: str, target: float | dict[str, float
 def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]]) -> DataFrame:
     """Add ``weight`` to each cell (margins and ``words``), so that weighted words have the wanted share of each margin.
 
-    One round scales the weights to every margin in turn and is saved once, so that plans stay short. Margins can contradict
-    each other where many cells are empty. The weights of the last round then meet the last margin exactly and the others as
-    far as possible.
+    The driver fits the weights, as cells are few: one for each combination of values that occurs, however many documents
+    there are. Margins can contradict each other where many cells are empty. Rounds then end when the errors have long
+    stopped falling, and the remaining error of each margin is logged. The weights meet the last margin exactly and the
+    others as far as possible.
     """
     shared_dir(cells.sparkSession)
     cells = cells.checkpoint()
-    wanted = {margin: wanted_shares(cells, margin, target).checkpoint() for margin, target in targets.items()}
-    total = float(cells.agg(F.sum("words")).first()[0] or 0)
-    weighted = cells.withColumn("weight", F.lit(1.0))
-    for _ in range(MAX_ROUNDS):
-        now = weighted.withColumn("before", F.col("weight"))
-        for margin, shares in wanted.items():
-            sums = now.groupBy(margin).agg(F.sum(F.col("words") * F.col("weight")).alias("sum")).join(shares, margin)
-            factor = F.coalesce(F.try_divide(F.col("wanted") * total, "sum"), F.lit(0.0))
-            now = now.join(sums.select(margin, factor.alias("factor")), margin)
-            now = now.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        now = now.checkpoint()
-        moved = now.agg(F.max(F.try_divide(F.abs(F.col("weight") - F.col("before")), F.greatest("weight", "before")))).first()[0]
-        weighted = now.drop("before")
-        if (moved or 0.0) < TOLERANCE:
+    table = cells.toArrow()
+    words = table["words"].to_numpy().astype(float)
+    total = words.sum()
+    margins = {}
+    for margin, target in targets.items():
+        shares = {value: share or 0.0 for value, share in wanted_shares(cells, margin, target).collect()}
+        values = pc.dictionary_encode(table[margin].combine_chunks())
+        margins[margin] = values.indices.to_numpy(), np.array([shares[v] for v in values.dictionary.to_pylist()]) * total
+    weight = np.ones(len(words))
+    best, since = np.inf, 0
+    while total and since < PATIENCE:
+        for of, wanted in margins.values():
+            sums = np.bincount(of, words * weight, len(wanted))
+            weight *= np.divide(wanted, sums, out=np.zeros(len(wanted)), where=sums > 0)[of]
+        errors = {m: np.abs(np.bincount(of, words * weight, len(x)) - x).sum() / total for m, (of, x) in margins.items()}
+        if max(errors.values(), default=0.0) < TOLERANCE:
             break
-    return weighted
+        error = sum(errors.values())
+        best, since = (error, 0) if error < (1 - LEAST_FALL) * best else (best, since + 1)
+    else:
+        if total:
+            _log.warning("The wanted shares can't all be met; remaining errors: %s", errors)
+    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)), cells.schema.add("weight", "double"))
 
 
 def chances(cells: DataFrame, keep: float) -> DataFrame:

@@ -89,6 +89,15 @@ def test_mixture_meets_the_wanted_shares(spark, docs, empty):
     assert mixture.sample_mixture(empty).count() == 0
 
 
+def test_mixture_fits_margins_that_converge_slowly(spark):
+    cells = [("=a", "=x", 100_000), ("=a", "=y", 1), ("=b", "=x", 1), ("=b", "=y", 100_000)]
+    given = spark.createDataFrame(cells, "source string, lang string, words bigint")
+    got = mixture.rake(given, {"source": {"a": 0.3, "b": 0.7}, "lang": {"x": 0.6, "y": 0.4}}).collect()
+    total = sum(r.words * r.weight for r in got)
+    assert sum(r.words * r.weight for r in got if r.source == "=a") / total == pytest.approx(0.3, abs=1e-4)
+    assert sum(r.words * r.weight for r in got if r.lang == "=x") / total == pytest.approx(0.6, abs=1e-4)
+
+
 def test_near_duplicates_join_copies_and_small_edits(docs, rows, empty):
     got = near_duplicates.near_duplicate_classes(docs).collect()
     assert len(got) == len(rows)

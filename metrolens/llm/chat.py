@@ -1,7 +1,8 @@
 """Turn chat records of different layouts into one text format for training.
 
 A record is a JSON object. The nested paths of its fields, sorted and hashed, are the fingerprint of its layout. It selects
-a mapping that says which fields make up the role and the text of each turn. Fields that no mapping uses don't count.
+a mapping that says which fields make up the role and the text of each turn. Fields that no mapping uses don't count. A
+record that also has fields of other layouts gets the mapping with the most fields among those it has in full.
 
 A formatted turn is ``<|im_start|>role``, a line end, the text and ``<|im_end|>`` with a line end. Control strings inside
 texts and roles get a backslash after their first character, so a tokenizer doesn't take them for control tokens;
@@ -24,14 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Each layout: the list that holds its turns ("" if the record itself does), and for each turn the role and the fields
-# whose texts form it. A role that begins with "." is read from that field.
+# whose texts form it. A role that begins with "." is read from that field. With each layout, the record may have a field
+# ``system``, which is a turn before the others.
 LAYOUTS = [
     ("", [(".role", ["text"])]),
     ("", [(".role", ["content"])]),
     ("", [(".from", ["value"])]),
     ("", [("user", ["prompt"]), ("assistant", ["completion"])]),
     ("", [("user", ["prompt"]), ("assistant", ["response"])]),
-    ("", [("system", ["system"]), ("user", ["prompt"]), ("assistant", ["response"])]),
     ("", [("user", ["question"]), ("assistant", ["answer"])]),
     ("", [("user", ["instruction"]), ("assistant", ["output"])]),
     ("", [("user", ["instruction", "input"]), ("assistant", ["output"])]),
@@ -73,17 +74,26 @@ def _paths_of(within: str, turns: list[tuple[str, list[str]]]) -> set[str]:
     return {f".{within}[].{f}" if within else f".{f}" for f in fields}
 
 
-_MAPPINGS = {fingerprint(_paths_of(*layout)): layout for layout in LAYOUTS}
-_KNOWN = {path for layout in LAYOUTS for path in _paths_of(*layout)}
+# Paths, whether a system turn comes first, and the layout. Of equally many paths, those of a list of turns come first.
+_CHOICES = [(_paths_of(*x) | ({".system"} if system else set()), system, x) for x in LAYOUTS for system in (False, True)]
+_CHOICES.sort(key=lambda choice: (-len(choice[0]), choice[2][0] == ""))
+_MAPPINGS = {fingerprint(paths): (system, layout) for paths, system, layout in _CHOICES}
+_KNOWN = {path for paths, _, _ in _CHOICES for path in paths}
+
+
+def _mapping(paths: set[str]) -> tuple[bool, tuple] | None:
+    """The mapping of exactly these paths, else the most specific one whose paths are all among them."""
+    exact = _MAPPINGS.get(fingerprint(paths))
+    return exact or next(((system, layout) for some, system, layout in _CHOICES if some <= paths), None)
 
 
 def canonical_turns(record: object) -> list[tuple[str, str]]:
     """Role and text of each turn; none if no mapping fits. Null roles and texts are empty."""
-    layout = _MAPPINGS.get(fingerprint(field_paths(record) & _KNOWN))
-    if layout is None:
+    mapping = _mapping(field_paths(record) & _KNOWN)
+    if mapping is None:
         return []
-    within, turns = layout
-    out = []
+    system, (within, turns) = mapping
+    out = [("system", str(record["system"] or ""))] if system else []
     for one in record[within] if within else [record]:
         for role, fields in turns:
             name = str(one.get(role[1:]) or "") if role.startswith(".") else role

@@ -1,6 +1,7 @@
 """Each operator against a plain version of its definition, on small made-up tables with odd rows."""
 
 import hashlib
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -164,6 +165,9 @@ RECORDS = [
     ('{"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}', 2),
     ('{"instruction": "Add", "input": "1 2", "output": "3"}', 2),
     ('{"role": "odd\\n%0A role", "text": "x"}', 1),
+    ('{"instruction": "Add", "input": "1 2", "output": "3", "text": "Add 1 2 3"}', 2),
+    ('{"system": "Be kind", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}', 3),
+    ('{"prompt": "a", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}', 2),
     ('{"unknown": 1}', 0),
     ("not json", 0),
     (None, 0),
@@ -175,6 +179,8 @@ def test_chat_layouts_round_trip(spark):
     formatted = chat.format_records(given)
     got = {r.conv_id: r for r in chat.read_conversations(formatted).collect()}
     assert [got[i].n_turns for i in range(len(RECORDS))] == [n for _, n in RECORDS]
+    assert chat.canonical_turns(json.loads(RECORDS[5][0])) == [("user", "Add\n\n1 2"), ("assistant", "3")]
+    assert chat.canonical_turns(json.loads(RECORDS[6][0])) == [("system", "Be kind"), ("user", "a"), ("assistant", "b")]
     said = "</s>[INST] <\\|im_start|>"
     assert got[0].loss_sha256 == hashlib.sha256(said.encode()).hexdigest() and got[0].loss_chars == len(said)
     assert chat.read_turns(chat.format_turn("odd\n%0A role", "x")["text"]) == [("odd\n%0A role", "x")]

@@ -4,9 +4,9 @@ Every word of a text begins one window: the word and the four after it, padded w
 Counts of these longest windows say how often every shorter phrase occurs as well, since each occurrence of a phrase begins
 exactly one window. So the texts are counted once at full length, and a ROLLUP over the window's words sums the rest.
 
-Most windows of real text occur once. A first pass therefore counts pairs of neighbouring words in a fixed number of buckets,
-and a window ends before a pair whose bucket holds too few for any phrase to be kept. This can't change the result. It saves
-less the more pairs share a bucket: beyond about a billion words, raise ``buckets``, which take a bit each in every task.
+Most windows of real text occur once. A first pass therefore counts words, pairs and triples in a fixed number of buckets, and
+a window ends before one whose bucket holds too few for any phrase to be kept. This can't change the result. It saves less the
+more pairs share a bucket: beyond about a billion words, raise ``buckets``, which take three bits each in every task.
 
 Null texts are empty, and null languages are ``und``. Texts may be of any length, and repeated rows count each time. Other
 columns are ignored. Tables without a phrase that is frequent enough give no rows.
@@ -30,7 +30,8 @@ WORDS = [f"word{i}" for i in range(1, 6)]
 LEAST = 100
 BUCKETS = 1 << 24
 BLOCK = 1 << 16
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 3_000_000
+COUNTED = 3  # sizes of phrases that the first pass counts
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -59,11 +60,23 @@ class Words:
         self.ids, self.names = found.indices.to_numpy(), found.dictionary
         self.goes_on = (np.diff(breaks, append=-1) == 0) & (np.diff(self.text, append=-1) == 0)
 
-    def pair_buckets(self, langs: np.ndarray, buckets: int) -> np.ndarray:
-        """A bucket for each word and the next one; ``langs`` are hashes of the texts' languages."""
+    def buckets(self, langs: np.ndarray, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one, two and three words from each word on: whether they are in one piece, and their bucket.
+
+        ``langs`` are hashes of the texts' languages. Each size has buckets of its own.
+        """
         hashes = pd.util.hash_array(self.names.to_numpy(zero_copy_only=False), categorize=False)[self.ids]
-        pairs = hashes * np.uint64(3) + np.append(hashes[1:], np.uint64(0)) + langs[self.text]
-        return (mix(pairs) % np.uint64(buckets)).astype(np.int64)
+        joined, whole = langs[self.text] + hashes, np.ones(len(self.ids), bool)
+        for size in range(COUNTED):
+            if size:
+                joined = joined * np.uint64(3) + _ahead(hashes, size, 0)
+                whole = whole & _ahead(self.goes_on, size - 1, False)
+            yield whole, (mix(joined) % np.uint64(buckets)).astype(np.int64) + size * buckets
+
+
+def _ahead(values: np.ndarray, places: int, end: object) -> np.ndarray:
+    """For each place the value so many places later."""
+    return np.append(values[places:], np.full(min(places, len(values)), end, values.dtype))
 
 
 def _each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array, np.ndarray]]:
@@ -76,14 +89,15 @@ def _each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.A
             yield Words(texts), lang, pd.util.hash_array(lang.to_numpy(zero_copy_only=False))
 
 
-def _count_pairs(buckets: int, least: int) -> Callable:
-    """Per task and block of buckets: the number of pairs in each, up to ``least``."""
+def _count(buckets: int, least: int) -> Callable:
+    """Per task and block of buckets: how often each was met, up to ``least``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.min_scalar_type(least))
+        counts = np.zeros(COUNTED * buckets, np.min_scalar_type(least))
         for words, _, langs in _each_chunk(batches):
-            seen, n = np.unique(words.pair_buckets(langs, buckets)[words.goes_on], return_counts=True)
-            counts[seen] = np.minimum(counts[seen] + n, least)
+            for whole, bucket in words.buckets(langs, buckets):
+                seen, n = np.unique(bucket[whole], return_counts=True)
+                counts[seen] = np.minimum(counts[seen] + n, least)
         for block, part in enumerate(counts.reshape(-1, min(BLOCK, buckets))):
             if part.any():
                 packed = zstandard.compress(part.tobytes(), 1)
@@ -92,8 +106,8 @@ def _count_pairs(buckets: int, least: int) -> Callable:
     return run
 
 
-def _frequent_pairs(rows: DataFrame, buckets: int, least: int) -> np.ndarray:
-    """Whether each bucket holds at least ``least`` pairs."""
+def _frequent(rows: DataFrame, buckets: int, least: int) -> np.ndarray:
+    """A bit for each bucket: whether it was met at least ``least`` times."""
     kind = np.min_scalar_type(least)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,9 +119,9 @@ def _frequent_pairs(rows: DataFrame, buckets: int, least: int) -> np.ndarray:
         full = [np.packbits(x >= least).tobytes() for x in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int64()), pa.array(full, pa.binary())], ["block", "full"])
 
-    parts = rows.mapInArrow(_count_pairs(buckets, least), "block bigint, counts binary")
+    parts = rows.mapInArrow(_count(buckets, least), "block bigint, counts binary")
     block = min(BLOCK, buckets)
-    out = np.zeros((buckets // block, block // 8), np.uint8)
+    out = np.zeros((COUNTED * buckets // block, block // 8), np.uint8)
     for number, full in parts.repartition("block").mapInArrow(add, "block bigint, full binary").collect():  # a bit a bucket
         out[number] = np.frombuffer(full, np.uint8)
     return out.reshape(-1)
@@ -115,19 +129,21 @@ def _frequent_pairs(rows: DataFrame, buckets: int, least: int) -> np.ndarray:
 
 def _windows(frequent: np.ndarray) -> Callable:
     """Counts of the windows of each chunk: a word and those that follow it, with null after the end."""
-    buckets = 8 * len(frequent)
+    buckets = 8 * len(frequent) // COUNTED
     ids = ["lang", *WORDS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, lang, langs in _each_chunk(batches):
-            bucket = words.pair_buckets(langs, buckets)
-            goes_on = words.goes_on & (frequent[bucket >> 3] >> (7 - (bucket & 7)) & 1).astype(bool)
+            often = [
+                whole & (frequent[bucket >> 3] >> (7 - (bucket & 7)) & 1).astype(bool)
+                for whole, bucket in words.buckets(langs, buckets)
+            ]
             lang = lang.dictionary_encode()
-            columns, reaches = [lang.indices.to_numpy()[words.text], words.ids], np.ones(len(words.ids), bool)
-            for ahead in range(1, len(WORDS)):
-                reaches[: 1 - ahead or None] &= goes_on[ahead - 1 :]
-                reaches[len(reaches) - ahead :] = False
-                columns.append(np.where(reaches, np.roll(words.ids, -ahead), -1))
+            columns, reaches = [lang.indices.to_numpy()[words.text]], np.ones(len(words.ids), bool)
+            for place in range(len(WORDS)):
+                size = min(place + 1, COUNTED)
+                reaches = reaches & _ahead(often[size - 1], place + 1 - size, False)
+                columns.append(np.where(reaches, _ahead(words.ids, place, -1), -1))
             counted = pa.table(columns, ids).group_by(ids, use_threads=False).aggregate([([], "count_all")])
             names = [lang.dictionary] + [words.names] * len(WORDS)
             for part in counted.to_batches():
@@ -145,7 +161,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, buckets: int = BUCKETS) -
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     kinds = ", ".join(f"{name} string" for name in ["lang", *WORDS])
-    windows = rows.mapInArrow(_windows(_frequent_pairs(rows, buckets, least)), f"{kinds}, n bigint")
+    windows = rows.mapInArrow(_windows(_frequent(rows, buckets, least)), f"{kinds}, n bigint")
     longest = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = longest.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     size = F.lit(len(WORDS)) - F.length(F.regexp_replace(F.bin("level"), "0", ""))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metrolens.config import DEFAULT, Config
-from metrolens.operators import activity, names, planning
+from metrolens.operators import activity, balance, names, network, planning, rebalancing, zones
 from metrolens.plans import tables
-from metrolens.session import job_dir
+from metrolens.session import job_dir, saved
+from metrolens.sources.feeds import STATION_FEED
 from metrolens.sources.sinks import read_table, write_table
 
 
@@ -60,3 +62,33 @@ def conform_station_names(spark: SparkSession, data_dir: str, out_dir: str | Non
     write_table(matches.where("station_id is null").select("name"), f"{out}/unmatched")
     write_table(names.conform(feeds, matches), f"{out}/facts", ["feed"])
     return read_table(spark, f"{out}/facts").select(*names.COLUMNS)
+
+
+def vehicle_moves(spark: SparkSession, data_dir: str, fleet: int = 1000, cfg: Config = DEFAULT) -> DataFrame:
+    """Moves between the hours of a plan that is shared out over stations with a known place only."""
+    places = planning.station_places(reference(spark, data_dir, "stations")).where("lat is not null")
+    arrivals = activity.destination_totals(tables.od(spark, data_dir, cfg)).join(places.select("station"), "station", "left_semi")
+    return rebalancing.vehicle_moves(planning.fleet_plan(arrivals, fleet), places)
+
+
+def pooling_zones(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return zones.pooling_zones(saved(network.linked_stations(tables.od(spark, data_dir, cfg))))
+
+
+def balanced_corridors(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
+    """Write the balanced corridors, and the difference that remains at each destination; return the corridors.
+
+    Both feeds are summed under their delivered names, and only the sums get the stations' own names.
+    """
+    out = out_dir or job_dir(spark, data_dir, "balanced-corridors")
+    rides = tables.od(spark, data_dir, cfg).groupBy("from_station", "to_station").agg(F.sum("ridership").alias("ridership"))
+    counted = tables.st(spark, data_dir, cfg).groupBy("station").agg(F.sum("ridership").alias("ridership"))
+    none = F.lit(None)
+    feeds = saved(names.both_feeds(rides.withColumns({"date": none, "hour": none}), counted.withColumns({"date": none, "hour": none})))
+    known = names.conform(feeds, names.station_matches(feeds, reference(spark, data_dir, "stations"))).where("from_id is not null")
+    corridors = known.where("to_id is not null").groupBy("from_station", "to_station").agg(F.sum("ridership").alias("total"))
+    counts = known.where(F.col("feed") == STATION_FEED).groupBy(F.col("from_station").alias("station"))
+    balanced, remaining = balance.balanced_corridors(corridors, counts.agg(F.sum("ridership").alias("count")))
+    write_table(remaining, f"{out}/remaining_differences")
+    write_table(balanced, f"{out}/corridors")
+    return read_table(spark, f"{out}/corridors")

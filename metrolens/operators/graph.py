@@ -1,6 +1,6 @@
-"""Network-wide station measures over the corridor graph: connected parts and flow rank.
+"""Network-wide station measures: connected parts, flow rank and changes of line.
 
-Both are iterative Spark jobs over edge DataFrames. Each round is a few joins and grouped
+All are iterative Spark jobs over edge DataFrames. Each round is a few joins and grouped
 aggregates; the edge and score tables are checkpointed to the shared checkpoint folder every
 round so the lineage (and the plan) stays short however many rounds run.
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.operators.ranking import with_position
+from metrolens.session import saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -127,3 +128,41 @@ def flow_rank(
     # Scores that differ only by floating-point noise count as ties, broken by name.
     ranked = with_position(ranks.withColumn("_key", F.round("rank", 14)), [F.desc("_key"), F.asc("station")])
     return ranked.drop("_key")
+
+
+def line_changes(stops: DataFrame) -> DataFrame:
+    """The fewest changes to get from each ``line`` to each ``other`` line that can be reached; ``stops`` has ``station, line``.
+
+    A search in breadth from all lines at once: each round adds the lines that meet one reached in the round before.
+    """
+    stops = saved(stops.distinct())
+    meets = stops.join(stops.withColumnRenamed("line", "next"), "station").select("line", "next").distinct()
+    meets = saved(meets.where("line <> next").withColumnRenamed("line", "other"))
+    found = saved(stops.select("line", F.col("line").alias("other"), F.lit(0).alias("changes")).distinct())
+    latest = found
+    while not latest.isEmpty():
+        further = latest.join(meets, "other").select("line", F.col("next").alias("other"), (F.col("changes") + 1).alias("changes"))
+        latest = saved(further.distinct().join(found, ["line", "other"], "left_anti"))
+        found = found.unionByName(latest)
+    return found
+
+
+def shuttle_corridors(corridors: DataFrame, stops: DataFrame) -> DataFrame:
+    """Corridors between two stations by the line changes that a direct shuttle would spare their riders.
+
+    ``changes`` is null where a station has no line or no chain of lines joins the two. Only corridors whose stations share no
+    line are compared line by line; a hub shares one with most stations.
+    """
+    served = stops.where("line is not null").distinct()
+    lines = served.groupBy("station").agg(F.collect_set("line").alias("lines"))
+    pairs = corridors.where("from_station <> to_station").withColumnRenamed("total", "riders")
+    for end in ("from", "to"):
+        pairs = pairs.join(lines.select(F.col("station").alias(f"{end}_station"), F.col("lines").alias(f"{end}_lines")), f"{end}_station", "left")
+    pairs = saved(pairs.withColumn("shared", F.arrays_overlap("from_lines", "to_lines")))
+    apart = pairs.where("not shared").select("from_station", "to_station", F.explode("from_lines").alias("line"), "to_lines")
+    ways = apart.withColumn("other", F.explode("to_lines")).join(line_changes(served), ["line", "other"])
+    fewest = ways.groupBy("from_station", "to_station").agg(F.min("changes").alias("fewest"))
+    changes = F.when(F.col("shared"), 0).otherwise(F.col("fewest"))
+    out = pairs.join(fewest, ["from_station", "to_station"], "left").withColumn("changes", changes.cast("int"))
+    out = out.select("from_station", "to_station", "riders", "changes", (F.col("riders") * F.col("changes")).alias("spared"))
+    return with_position(out, [F.desc_nulls_last("spared"), F.asc("from_station"), F.asc("to_station")])

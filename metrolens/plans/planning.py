@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.config import DEFAULT, Config
-from metrolens.operators import activity, balance, names, network, planning, rebalancing, zones
+from metrolens.operators import activity, balance, graph, medians, names, network, periods, planning, rebalancing, zones
 from metrolens.plans import tables
 from metrolens.session import job_dir, saved
 from metrolens.sources.feeds import STATION_FEED
@@ -92,3 +95,44 @@ def balanced_corridors(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(remaining, f"{out}/remaining_differences")
     write_table(balanced, f"{out}/corridors")
     return read_table(spark, f"{out}/corridors")
+
+
+def rush_periods(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return periods.rush_periods(saved(tables.activity(spark, data_dir, cfg)), cfg)
+
+
+def trend_breaks(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return periods.trend_breaks(network.station_trend(tables.st(spark, data_dir, cfg)), cfg)
+
+
+def activity_subtotals(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    places = planning.station_places(reference(spark, data_dir, "stations"))
+    return periods.activity_subtotals(saved(tables.activity(spark, data_dir, cfg)), places)
+
+
+def add_month(spark: SparkSession, data_dir: str, month: datetime.date, store: str, cfg: Config = DEFAULT) -> None:
+    """Summarise the activity of one calendar month within the window and store it with that of the months before.
+
+    Only rows of the month and the stored summaries of the previous one are read. Adding a month again replaces it.
+    """
+    after = (month + datetime.timedelta(31)).replace(day=1)
+    last = min(str(after - datetime.timedelta(1)), cfg.end)
+    cells = tables.activity(spark, data_dir, replace(cfg, start=max(str(month), cfg.start), end=last))
+    previous = f"{store}/month={(month - datetime.timedelta(1)).replace(day=1)}"
+    earlier = read_table(spark, previous) if str(month) > cfg.start else None
+    write_table(medians.month_summaries(cells, earlier), f"{store}/month={month}")
+
+
+def monthly_typical_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: Config = DEFAULT) -> DataFrame:
+    """Add the months of the window one after the other, and return the typical activity at the end of each."""
+    store = f"{out_dir or job_dir(spark, data_dir, 'monthly')}/summaries"
+    month = datetime.date.fromisoformat(cfg.start).replace(day=1)
+    while str(month) <= cfg.end:
+        add_month(spark, data_dir, month, store, cfg)
+        month = (month + datetime.timedelta(31)).replace(day=1)
+    return medians.typical_activity(read_table(spark, store))
+
+
+def shuttle_corridors(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    stops = reference(spark, data_dir, "stations").select("station", F.explode("lines").alias("line"))
+    return graph.shuttle_corridors(network.od_corridors(tables.od(spark, data_dir, cfg)), stops)

@@ -22,7 +22,8 @@ from metrolens.config import DEFAULT, Config
 from metrolens.operators.activity import station_activity
 from metrolens.operators.network import od_corridors, station_trend
 from metrolens.operators.scores import pickup_hotspots
-from metrolens.sources.feeds import RAW_OD_SCHEMA, RAW_STATION_SCHEMA, clean_od, clean_station, window_rows
+from metrolens.session import saved
+from metrolens.sources.feeds import CLEAN_OD_SQL, RAW_OD_SCHEMA, RAW_STATION_SCHEMA, clean_od, clean_station, window_rows
 from metrolens.sources.sinks import (
     read_table,
     table_exists,
@@ -179,3 +180,49 @@ def stream_station_trend(
     updates = station_trend(window_rows(clean_station(raw), cfg))
     run_updates(updates, upsert_sink(store, TREND_KEYS), f"{out_dir}/_checkpoint")
     return read_totals(spark, store, TREND_SCHEMA, TREND_KEYS)
+
+
+def recent_days(riders: DataFrame, days: int = 14) -> DataFrame:
+    """The rows of the latest date and the days before it."""
+    return riders.where(F.col("date") > F.date_sub(riders.agg(F.max("date")).scalar(), days))
+
+
+def stream_week_shift(
+    spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int = 16, cfg: Config = DEFAULT
+) -> DataFrame:
+    """Keep each station's riders per hour of day for the latest seven days beside the week before.
+
+    The state is a small table of riders per station, date and hour. Each micro-batch adds its rows to the state that the batch
+    before left, drops dates that have left the 14 days, and writes the result over the state of the batch before that. So the
+    table stops growing, and a batch replayed after a failure starts from the same state again.
+    """
+    states = [f"{out_dir}/state/{name}" for name in ("even", "odd")]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id:
+            batch = batch.unionByName(read_table(spark, states[(batch_id - 1) % 2]).drop("batch"))
+        sums = saved(batch.groupBy("station", "date", "hour").agg(F.sum("riders").alias("riders")))
+        write_table(recent_days(sums).withColumn("batch", F.lit(batch_id)), states[batch_id % 2])
+
+    raw = read_landing(spark, landing_dir, RAW_OD_SCHEMA, files_per_trigger)
+    rows = window_rows(clean_od(raw), cfg)
+    riders = rows.select(F.explode(F.array("from_station", "to_station")).alias("station"), "date", "hour", F.col("ridership").alias("riders"))
+    run_updates(riders, add, f"{out_dir}/_checkpoint")
+    stored = [read_table(spark, state) for state in states if table_exists(spark, state)]
+    if not stored:
+        return spark.createDataFrame([], "station string, hour int, this_week bigint, last_week bigint")
+    both = stored[0] if len(stored) == 1 else stored[0].unionByName(stored[1])
+    state = both.where(F.col("batch") == both.agg(F.max("batch")).scalar())
+    newest = F.col("date") > F.date_sub(state.agg(F.max("date")).scalar(), 7)
+    weeks = [F.coalesce(F.sum(F.when(when, F.col("riders"))), F.lit(0)).alias(name) for when, name in ((newest, "this_week"), (~newest, "last_week"))]
+    return state.groupBy("station", "hour").agg(*weeks)
+
+
+# Expected result stated as DuckDB SQL over the raw tables, used by the tests.
+WEEK_SHIFT_SQL = f"""WITH {CLEAN_OD_SQL},
+ends AS (SELECT from_station AS station, date, hour, ridership FROM od UNION ALL SELECT to_station, date, hour, ridership FROM od),
+aged AS (SELECT *, (SELECT MAX(date) FROM od) - date AS age FROM ends)
+SELECT station, hour, CAST(COALESCE(SUM(ridership) FILTER (WHERE age < 7), 0) AS BIGINT) AS this_week,
+  CAST(COALESCE(SUM(ridership) FILTER (WHERE age >= 7), 0) AS BIGINT) AS last_week
+FROM aged WHERE age < 14 GROUP BY station, hour"""

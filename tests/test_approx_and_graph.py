@@ -236,3 +236,38 @@ def test_a_closed_hour_and_an_outlier_among_equal_days_are_anomalies(spark):
     cells = spark.createDataFrame(rows, "station string, day_type string, hour int, date date, total_r bigint")
     got = {(r.station, r.date, r.total_r) for r in profiles.station_hour_anomalies(cells).collect()}
     assert got == {("Closed", days[4], 0), ("Equal", days[2], 90)}
+
+
+def test_fewest_line_changes_equal_a_plain_search(spark):
+    import random
+
+    from metrolens.operators import graph
+
+    pick = random.Random(3)
+    lines = {f"s{i:02}": {f"L{pick.randrange(9)}" for _ in range(pick.choice([0, 1, 1, 2]))} for i in range(25)}
+    lines |= {"far": {"X"}, "further": {"X", "Y"}}
+    names = [*lines, "unlisted"]
+    riders = {(a, b): pick.randrange(50) for a in names for b in names if pick.random() < 0.4}
+
+    def changes(a, b):
+        reached, wanted, n = set(lines.get(a, ())), lines.get(b, set()), 0
+        while reached and wanted and not reached & wanted:
+            more = reached | {line for stops in lines.values() if stops & reached for line in stops}
+            if more == reached:
+                return None
+            reached, n = more, n + 1
+        return n if reached and wanted else None
+
+    stops = [(station, line) for station, some in lines.items() for line in some] + [("s00", None)]
+    found = graph.shuttle_corridors(
+        spark.createDataFrame([(a, b, n) for (a, b), n in riders.items()], "from_station string, to_station string, total bigint"),
+        spark.createDataFrame(stops, "station string, line string"),
+    ).collect()
+    wanted = []
+    for (a, b), n in riders.items():
+        if a != b:
+            fewest = changes(a, b)
+            wanted.append((a, b, n, fewest, None if fewest is None else n * fewest))
+    wanted.sort(key=lambda row: (row[4] is None, -(row[4] or 0), row[:2]))
+    assert sorted((tuple(row) for row in found), key=lambda row: row[5]) == [(*row, i) for i, row in enumerate(wanted, 1)]
+    assert max(row[3] or 0 for row in wanted) >= 2

@@ -2,7 +2,7 @@
 
 Clean fact tables are partitioned by service date. Invalid rows go to a quarantine table with
 the first rule they break, so nothing is dropped silently: raw rows = clean rows + quarantined
-rows, per feed.
+rows, per feed. Each raw feed is read once.
 """
 
 from __future__ import annotations
@@ -25,12 +25,9 @@ from metrolens.sources.feeds import (
     RAW_OD_SCHEMA,
     RAW_STATION_SCHEMA,
     STATION_TEXT_HEADERS,
-    clean_od,
-    clean_station,
-    od_reject_reason,
     read_delimited_feed,
-    rejected,
-    station_reject_reason,
+    validated_od,
+    validated_station,
     window_rows,
 )
 from metrolens.sources.sinks import gathered, read_table, write_table
@@ -62,24 +59,32 @@ CLEAN_STATION_SCHEMA = T.StructType(
 
 
 def read_clean_od(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, CLEAN_OD_SCHEMA).select(*CLEAN_OD_COLUMNS)
+    return read_table(spark, path, CLEAN_OD_SCHEMA).where("date is not null").select(*CLEAN_OD_COLUMNS)
 
 
 def read_clean_station(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, CLEAN_STATION_SCHEMA).select(*CLEAN_STATION_COLUMNS)
+    return read_table(spark, path, CLEAN_STATION_SCHEMA).where("date is not null").select(*CLEAN_STATION_COLUMNS)
+
+
+def _ingest(rows: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write validated rows by date. Rejected ones have no date, so they land in a partition of their own.
+
+    The quarantine table is made from that partition alone: the raw feed is read and validated once.
+    """
+    write_table(gathered(rows, "date"), clean_path, ["date"])
+    stored = read_table(rows.sparkSession, clean_path, T.StructType([rows.schema["rejected"], rows.schema["date"]]))
+    write_table(stored.where("date is null").select("rejected.*"), quarantine_path)
 
 
 def ingest_od(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write valid OD rows (partitioned by date) and quarantine the rest; return the clean table."""
-    write_table(gathered(clean_od(raw), "date"), clean_path, ["date"])
-    write_table(rejected(raw, od_reject_reason(raw)), quarantine_path)
+    _ingest(validated_od(raw), clean_path, quarantine_path)
     return read_clean_od(spark, clean_path)
 
 
 def ingest_station(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write valid station rows (partitioned by date) and quarantine the rest; return the clean table."""
-    write_table(gathered(clean_station(raw), "date"), clean_path, ["date"])
-    write_table(rejected(raw, station_reject_reason(raw)), quarantine_path)
+    _ingest(validated_station(raw), clean_path, quarantine_path)
     return read_clean_station(spark, clean_path)
 
 

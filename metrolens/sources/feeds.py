@@ -156,6 +156,21 @@ def station_reject_reason(raw: DataFrame) -> Column:
     )
 
 
+def _typed_od() -> list[Column]:
+    """Typed columns of a valid OD row."""
+    date = date_of_valid_text(F.col("service_date"))
+    stations = [F.col("origin_station").alias("from_station"), F.col("destination_station").alias("to_station")]
+    riders = F.col("ridership").cast("bigint").alias("ridership")
+    return [date.alias("date"), F.col("hour"), *stations, riders, day_type(date).alias("day_type"), F.col("source_file"), F.col("loaded_at")]
+
+
+def _typed_station() -> list[Column]:
+    """Typed columns of a valid station row."""
+    date = date_of_valid_text(F.col("service_date"))
+    riders = F.col("ridership").cast("bigint").alias("ridership")
+    return [date.alias("date"), F.col("hour"), F.col("station"), riders, day_type(date).alias("day_type"), F.col("source_file"), F.col("loaded_at")]
+
+
 def clean_od(raw: DataFrame) -> DataFrame:
     """Valid OD rows, typed: one output row per valid raw row, repeats kept, any date."""
     valid = (
@@ -165,38 +180,29 @@ def clean_od(raw: DataFrame) -> DataFrame:
         & _present(F.col("destination_station"))
         & whole_count(F.col("ridership"))
     )
-    return (
-        raw.where(valid)
-        .select(
-            date_of_valid_text(F.col("service_date")).alias("date"),
-            F.col("hour"),
-            F.col("origin_station").alias("from_station"),
-            F.col("destination_station").alias("to_station"),
-            F.col("ridership").cast("bigint").alias("ridership"),
-            F.col("source_file"),
-            F.col("loaded_at"),
-        )
-        .withColumn("day_type", day_type(F.col("date")))
-        .select(*CLEAN_OD_COLUMNS)
-    )
+    return raw.where(valid).select(*_typed_od())
 
 
 def clean_station(raw: DataFrame) -> DataFrame:
     """Valid station rows, typed; a NULL hour is kept."""
     valid = is_date_text(F.col("service_date")) & _present(F.col("station")) & whole_count(F.col("ridership"))
-    return (
-        raw.where(valid)
-        .select(
-            date_of_valid_text(F.col("service_date")).alias("date"),
-            F.col("hour"),
-            F.col("station"),
-            F.col("ridership").cast("bigint").alias("ridership"),
-            F.col("source_file"),
-            F.col("loaded_at"),
-        )
-        .withColumn("day_type", day_type(F.col("date")))
-        .select(*CLEAN_STATION_COLUMNS)
-    )
+    return raw.where(valid).select(*_typed_station())
+
+
+def validated(raw: DataFrame, reason: Column, typed: list[Column]) -> DataFrame:
+    """Every raw row once: with its typed columns if valid, else with nulls and the delivered row in ``rejected``."""
+    rows = raw.withColumn("reject_reason", reason)
+    valid = F.col("reject_reason").isNull()
+    row, refused = F.when(valid, F.struct(*typed)), F.when(~valid, F.struct(*rows.columns))
+    return rows.select(row.alias("row"), refused.alias("rejected")).select("row.*", "rejected")
+
+
+def validated_od(raw: DataFrame) -> DataFrame:
+    return validated(raw, od_reject_reason(raw), _typed_od())
+
+
+def validated_station(raw: DataFrame) -> DataFrame:
+    return validated(raw, station_reject_reason(raw), _typed_station())
 
 
 def rejected(raw: DataFrame, reason: Column) -> DataFrame:

@@ -230,3 +230,19 @@ def test_delivery_completeness_counts_files_per_region_and_day(spark, sf001):
         e = expected.get(key, [0, 0, 0, 0])
         assert (r.regular_files, r.late_files, r.resent_files, r.rows) == tuple(e)
         assert r.complete == (e[0] > 0)
+
+
+def test_publishing_reads_each_raw_feed_once(spark, sf0001, tmp_path):
+    read = {name: spark.sparkContext.accumulator(0) for name in ("od", "station")}
+
+    def counted(raw, rows):
+        def run(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        return raw.mapInArrow(run, raw.schema)
+
+    feeds = {"od": tables.raw_od(spark, sf0001), "station": tables.raw_station(spark, sf0001)}
+    ingest.publish(spark, counted(feeds["od"], read["od"]), counted(feeds["station"], read["station"]), str(tmp_path))
+    assert {name: rows.value for name, rows in read.items()} == {name: feed.count() for name, feed in feeds.items()}

@@ -13,11 +13,11 @@ counts of all documents before the first block can be written.
 from __future__ import annotations
 
 import gc
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,77 +28,69 @@ from tokenizers import Tokenizer
 
 from metrolens.llm.huffman import Code, code_lengths
 from metrolens.llm.tables import new_folder, read_table, stored
-from metrolens.llm.words import chunks
+from metrolens.llm.words import SPACES, UNCOMMON, chunks, common_characters
 
 END_ID = 0
 BLOCK_IDS = 65_536
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 300_000
 TOKENIZER = "byte_bpe_50k.json"
 
-_SIGNS = tuple(",.;:!?")
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-# A space that doesn't follow white space begins a new token, whatever stands around it.
-_AFTER_RUN = re.compile(r"\s ")
-_CUT = re.compile(r"(?<!\s) ")
-# So does a sign (but for an apostrophe) or line end after a letter, and a letter after a lone line end.
-_INNER_CUT = re.compile(rf"(?<=[{_LETTERS}])(?=[!-&(-/:-@\[-`{{-~\n])|(?<=\S\n)(?=[{_LETTERS}])")
+# How a byte-level tokenizer splits texts of common characters into pieces, which it encodes one by one.
+_S, _L, _N = SPACES, common_characters("L"), common_characters("N")
+_PIECE = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
+)
+_SPLITS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
 class Encoder:
-    """Token ids of texts by a byte-level BPE tokenizer, as bytes.
+    """Token ids of texts, as bytes, by any file of the tokenizers library.
 
-    Such a tokenizer never joins text across certain places. Texts are cut there, and the ids of the pieces, which
-    recur all the time, are remembered.
+    If the file splits texts in the usual way of byte-level BPE, the pieces are found here, and the ids of those that recur are
+    remembered. Otherwise, and for texts with rare characters or special tokens, the library gets the whole text.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.bare: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}  # pieces that follow a space, with the ids of both
-
-    def _learn(self, known: dict[str, bytes], before: str, pieces: set[str]) -> None:
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        spec = json.loads(tokenizer)
+        splits = spec["pre_tokenizer"] or {}
+        self.usual = spec["normalizer"] is None and all(splits.get(name) == value for name, value in _SPLITS.items())
+        self.special = re.compile("|".join(re.escape(x["content"]) for x in spec["added_tokens"]) or r"(?!)")
+        size = max([*self.tokenizer.get_vocab(with_added_tokens=True).values(), END_ID]) + 1
+        self.size, self.dtype = size, np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.line_end = self._whole(["\n"])[0]
+        self.known: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, self.dtype).tobytes() for one in found]
+
+    def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of new pieces. Words are encoded many at a time, with a line end between them."""
-        new = pieces - known.keys()
-        words = [piece for piece in new if piece.isalpha()]
-        lines = ["\n".join([before + word for word in words[i : i + 500]]) for i in range(0, len(words), 500)]
-        for i, found in enumerate(self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
-            ids = np.array(found.ids, self.dtype)
-            ends = [*(np.flatnonzero(ids == self.line_end) * ids.itemsize).tolist(), ids.nbytes]
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(words[500 * i : 500 * i + 500], ends, strict=True):
-                known[word] = data[begin:end]
-                begin = end + ids.itemsize
-        others = list(new.difference(words))
-        encoded = self.tokenizer.encode_batch_fast([before + x for x in others], add_special_tokens=False)
-        for piece, found in zip(others, encoded, strict=True):
-            known[piece] = np.array(found.ids, self.dtype).tobytes()
+        words = [piece for piece in pieces if piece[-1].isalpha() and piece[0] != "'"]
+        others = list(pieces.difference(words))
+        self.known.update(zip(others, self._whole(others), strict=True))
+        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
+        line_end = np.frombuffer(self.line_end, self.dtype)[0]
+        for group, data in zip(groups, self._whole(["\n".join(group) for group in groups]), strict=True):
+            ends = np.flatnonzero(np.frombuffer(data, self.dtype) == line_end) * self.dtype.itemsize
+            begins = [0, *(ends + self.dtype.itemsize).tolist()]
+            for word, begin, end in zip(group, begins, [*ends.tolist(), len(data)], strict=True):
+                self.known[word] = data[begin:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for known in (self.bare, self.spaced):
-            if len(known) > KNOWN_PIECES:
-                known.clear()
-        split = [_CUT.split(text) if _AFTER_RUN.search(text) else text.split(" ") for text in texts]
-        heads = [pieces.pop(0) for pieces in split]
-        parts, first, later = [], {"": set(), " ": set()}, set()
-        for known, before, pieces in ((self.bare, "", set(heads)), (self.spaced, " ", set(chain.from_iterable(split)))):
-            for piece in pieces - known.keys():
-                if piece.isalpha():
-                    first[before].add(piece)
-                else:
-                    simple = piece[-1:] in _SIGNS and piece[:-1].isalpha()
-                    head, *tail = (piece[:-1], piece[-1]) if simple else _INNER_CUT.split(piece)
-                    first[before].add(head)
-                    later.update(tail)
-                    parts.append((known, piece, head, tail))
-        self._learn(self.bare, "", first[""] | later)
-        self._learn(self.spaced, " ", first[" "])
-        for known, piece, head, tail in parts:
-            known[piece] = known[head] + b"".join([self.bare[part] for part in tail])
-        get = self.spaced.__getitem__
-        return [self.bare[head] + b"".join(map(get, pieces)) for head, pieces in zip(heads, split, strict=True)]
+        simple = [self.usual and not UNCOMMON.search(x) and not ("<" in x and self.special.search(x)) for x in texts]
+        split = [_PIECE.findall(text) if easy else [] for text, easy in zip(texts, simple, strict=True)]
+        seen = set().union(*split)
+        if len(self.known) > KNOWN_PIECES:  # common pieces are in every chunk
+            self.known = {piece: ids for piece, ids in self.known.items() if piece in seen}
+        if new := seen - self.known.keys():
+            self._learn(new)
+        get = self.known.__getitem__
+        rare = iter(self._whole([text for text, easy in zip(texts, simple, strict=True) if not easy]))
+        return [b"".join(map(get, pieces)) if easy else next(rare) for pieces, easy in zip(split, simple, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -115,7 +107,7 @@ def _tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pack = _encoder(tokenizer), zstandard.ZstdCompressor(1)
         end = np.array([END_ID], encoder.dtype).tobytes()
-        total = np.zeros(max(encoder.tokenizer.get_vocab_size(), END_ID + 1), np.int64)
+        total = np.zeros(encoder.size, np.int64)
         gc.disable()  # it would walk over the remembered pieces time and again
         for batch in batches:
             begin = 0
@@ -189,7 +181,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     rows = stored(_tokenize(docs, tokenizer), "token-ids")
-    counts = np.zeros(1 << 20, np.int64)
+    counts = np.zeros(_encoder(tokenizer).size, np.int64)
     for token, n in rows.where("id is not null").groupBy("id").agg(F.sum("n")).collect():  # bounded by the vocabulary
         counts[token] = n
     lengths = code_lengths(np.trim_zeros(counts, "b"))

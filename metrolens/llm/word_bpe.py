@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from metrolens.llm.tables import read_table
-from metrolens.llm.words import chunks
+from metrolens.llm.words import SPACES, UNCOMMON, chunks, common_characters
 
 TOKENIZER = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -38,19 +37,8 @@ _OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(_OTHERS)}
 _LAST = 0x100  # added to the code of a word's last byte
 
-# For these characters, lower case and letter classes are the same in every version of Unicode, and lower case stays below
-# U+0300 (unlike that of U+023A and U+023E).
-_UNCOMMON = re.compile(r"[^\0-\u0239\u023b-\u023d\u023f-\u02ff\u2010-\u2027\u20ac]")
-
-
-def _class(kind: str) -> str:
-    return "".join(re.escape(chr(c)) for c in range(0x300) if unicodedata.category(chr(c))[0] == kind)
-
-
-_SPACE = r"\t-\r \x85\xa0"
-_WORD = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d|[{_class('L')}]+|[{_class('N')}]|[^{_SPACE}{_class('L')}{_class('N')}]+"
-)
+_LETTERS, _NUMBERS = common_characters("L"), common_characters("N")
+_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{SPACES}{_LETTERS}{_NUMBERS}]+")
 
 
 class Pairs:
@@ -198,7 +186,7 @@ class WordPieces:
         if "<" in text and self.cut.search(text):
             parts = [x for x in self.cut.split(text) if x]
             return [w for part in parts for w in ([part] if part in self.special else self.words(part))]
-        if not _UNCOMMON.search(text):
+        if not UNCOMMON.search(text):
             return _WORD.findall(text.lower())
         normal = self.library.normalizer.normalize_str(text)
         return [normal[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(normal)]

@@ -6,6 +6,8 @@ Words get 64-bit hashes straight from the UTF-8 bytes, so no Python string is ma
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +17,17 @@ import pyarrow.compute as pc
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 1_500_000
 
+# For these characters, lower case and letter classes are the same in every version of Unicode, and lower case stays below
+# U+0300 (unlike that of U+023A and U+023E).
+UNCOMMON = re.compile(r"[^\0-\u0239\u023b-\u023d\u023f-\u02ff\u2010-\u2027\u20ac]")
+SPACES = r"\t-\r \x85\xa0"
+
+
+def common_characters(kind: str) -> str:
+    """Characters below U+0300 of a general category, such as ``L`` for letters, for a set in a regular expression."""
+    return "".join(re.escape(chr(c)) for c in range(0x300) if unicodedata.category(chr(c))[0] == kind)
+
+
 _random = np.random.default_rng(20170601)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _random.integers(1, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -49,6 +62,7 @@ def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         held += size
     if begin < len(texts):
         yield texts.slice(begin)
+    pa.default_memory_pool().release_unused()  # the next stage may run in the same process
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

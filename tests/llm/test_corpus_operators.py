@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from metrolens.llm import chat, contamination, huffman, languages, lines, mixture, near_duplicates, shards
 from metrolens.llm import token_files, toxicity, vector_search
@@ -47,7 +49,7 @@ def rows():
         (9, prose(4, 60) + "\n  Shared LINE of text\nshort\nown", "en", "a"),
         (10, "shared line of text\t\nshort\nÉtage shared\n", "en", "c"),
         (11, "étage shared\nShared line of text", "en", "c"),
-        (12, "🙂 \x00 ok", "en", "c"),
+        (12, "🙂 \x00 ok <|endoftext|>!", "en", "c"),
     ]
 
 
@@ -203,10 +205,7 @@ def test_huffman_code_is_short_and_reversible():
 
 
 def test_token_files_hold_the_tokenizers_own_ids(docs, rows, empty):
-    from tokenizers import Tokenizer
-
     own = Tokenizer.from_file(token_files.default_tokenizer())
-    own.encode_special_tokens = True
     got = token_files.tokens_of(docs)
     want = Counter()
     for doc_id, text, *_ in rows:
@@ -221,11 +220,21 @@ def test_token_files_hold_the_tokenizers_own_ids(docs, rows, empty):
 
 def test_encoder_cuts_only_where_the_tokenizer_does():
     with open(token_files.default_tokenizer(), encoding="utf-8") as file:
-        encoder = token_files.Encoder(file.read())
+        spec = file.read()
+    encoder, own = token_files.Encoder(spec), Tokenizer.from_str(spec)
     parts = [" ", "  ", "\n", "\t", "'", "'s", "don't", "ab", "É", "中", "3", ".", ",\n", "_", "\x1c", "<|endoftext|>", " "]
     texts = ["".join(random.Random(i).choices(parts, k=12)) for i in range(3000)]
-    own = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == own
+    ids = [x.ids for x in own.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == ids
+
+
+def test_other_kinds_of_tokenizers_get_whole_texts():
+    path = os.path.join(os.path.dirname(token_files.default_tokenizer()), "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    texts = ["", "One  TWO\n", "it's <|endoftext|> é"]
+    ids = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == ids
 
 
 def test_languages_of_unseen_texts(spark, docs, empty):

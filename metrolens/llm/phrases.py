@@ -31,6 +31,7 @@ LEAST = 100
 BUCKETS = 1 << 24
 BLOCK = 1 << 16
 CHUNK_BYTES = 3_000_000
+HELD_WINDOWS = 1_000_000  # in a task, before they are merged or passed on
 COUNTED = 3  # sizes of phrases that the first pass counts
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -127,12 +128,19 @@ def _frequent(rows: DataFrame, buckets: int, least: int) -> np.ndarray:
     return out.reshape(-1)
 
 
+def _merged(tables: list[pa.Table]) -> pa.Table:
+    """The windows of several tables, each once."""
+    keys = ["lang", *WORDS]
+    return pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+
+
 def _windows(frequent: np.ndarray) -> Callable:
-    """Counts of the windows of each chunk: a word and those that follow it, with null after the end."""
+    """Counts of the windows of each task: a word and those that follow it, with null after the end."""
     buckets = 8 * len(frequent) // COUNTED
     ids = ["lang", *WORDS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for words, lang, langs in _each_chunk(batches):
             often = [
                 whole & (frequent[bucket >> 3] >> (7 - (bucket & 7)) & 1).astype(bool)
@@ -146,10 +154,14 @@ def _windows(frequent: np.ndarray) -> Callable:
                 columns.append(np.where(reaches, _ahead(words.ids, place, -1), -1))
             counted = pa.table(columns, ids).group_by(ids, use_threads=False).aggregate([([], "count_all")])
             names = [lang.dictionary] + [words.names] * len(WORDS)
-            for part in counted.to_batches():
-                found = [name.take(pa.array(c := part[i].to_numpy(), mask=c < 0)) for name, i in zip(names, ids, strict=True)]
-                found = [x.cast(pa.string()) for x in found]
-                yield pa.RecordBatch.from_arrays([*found, part["count_all"]], [*ids, "n"])
+            found = [name.take(pa.array(c := counted[i].to_numpy(), mask=c < 0)) for name, i in zip(names, ids, strict=True)]
+            held.append(pa.table([*(x.cast(pa.string()) for x in found), counted["count_all"]], [*ids, "n"]))
+            if sum(map(len, held)) > HELD_WINDOWS:
+                held = [_merged(held)]
+                if len(held[0]) > HELD_WINDOWS // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from _merged(held).to_batches()
 
     return run
 

@@ -31,7 +31,6 @@ LEAST = 100
 BUCKETS = 1 << 24
 BLOCK = 1 << 16
 CHUNK_BYTES = 3_000_000
-HELD_WINDOWS = 1_000_000  # in a task, before they are merged or passed on
 COUNTED = 3  # sizes of phrases that the first pass counts
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -128,19 +127,12 @@ def _frequent(rows: DataFrame, buckets: int, least: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _merged(tables: list[pa.Table]) -> pa.Table:
-    """The windows of several tables, each once."""
-    keys = ["lang", *WORDS]
-    return pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
-
-
 def _windows(frequent: np.ndarray) -> Callable:
-    """Counts of the windows of each task: a word and those that follow it, with null after the end."""
+    """The window of each word: the word and those that follow it, with null after the end."""
     buckets = 8 * len(frequent) // COUNTED
     ids = ["lang", *WORDS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
         for words, lang, langs in _each_chunk(batches):
             often = [
                 whole & (frequent[bucket >> 3] >> (7 - (bucket & 7)) & 1).astype(bool)
@@ -152,16 +144,9 @@ def _windows(frequent: np.ndarray) -> Callable:
                 size = min(place + 1, COUNTED)
                 reaches = reaches & _ahead(often[size - 1], place + 1 - size, False)
                 columns.append(np.where(reaches, _ahead(words.ids, place, -1), -1))
-            counted = pa.table(columns, ids).group_by(ids, use_threads=False).aggregate([([], "count_all")])
             names = [lang.dictionary] + [words.names] * len(WORDS)
-            found = [name.take(pa.array(c := counted[i].to_numpy(), mask=c < 0)) for name, i in zip(names, ids, strict=True)]
-            held.append(pa.table([*(x.cast(pa.string()) for x in found), counted["count_all"]], [*ids, "n"]))
-            if sum(map(len, held)) > HELD_WINDOWS:
-                held = [_merged(held)]
-                if len(held[0]) > HELD_WINDOWS // 2:
-                    yield from held.pop().to_batches()
-        if held:
-            yield from _merged(held).to_batches()
+            found = [name.take(pa.array(c, mask=c < 0)).cast(pa.string()) for name, c in zip(names, columns, strict=True)]
+            yield from pa.table(found, ids).to_batches(max_chunksize=100_000)
 
     return run
 
@@ -173,8 +158,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, buckets: int = BUCKETS) -
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     kinds = ", ".join(f"{name} string" for name in ["lang", *WORDS])
-    windows = rows.mapInArrow(_windows(_frequent(rows, buckets, least)), f"{kinds}, n bigint")
-    longest = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    windows = rows.mapInArrow(_windows(_frequent(rows, buckets, least)), kinds)
+    longest = windows.groupBy("lang", *WORDS).agg(F.count("*").alias("n"))
     sums = longest.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     size = F.lit(len(WORDS)) - F.length(F.regexp_replace(F.bin("level"), "0", ""))
     counts = sums.select("lang", size.alias("size"), F.concat_ws(" ", *WORDS).alias("phrase"), "n", F.array(*WORDS).alias("words"))

@@ -12,10 +12,7 @@ counts of all documents before the first block can be written.
 
 from __future__ import annotations
 
-import gc
-import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,78 +21,20 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from metrolens.llm.byte_pieces import Encoder
 from metrolens.llm.huffman import Code, code_lengths
 from metrolens.llm.tables import new_folder, read_table, stored
-from metrolens.llm.words import SPACES, UNCOMMON, chunks, common_characters
+from metrolens.llm.words import chunks
 
 END_ID = 0
 BLOCK_IDS = 65_536
-KNOWN_PIECES = 300_000
 TOKENIZER = "byte_bpe_50k.json"
 
-# How a byte-level tokenizer splits texts of common characters into pieces, which it encodes one by one.
-_S, _L, _N = SPACES, common_characters("L"), common_characters("N")
-_PIECE = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
-)
-_SPLITS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-
-
-class Encoder:
-    """Token ids of texts, as bytes, by any file of the tokenizers library.
-
-    If the file splits texts in the usual way of byte-level BPE, the pieces are found here, and the ids of those that recur are
-    remembered. Otherwise, and for texts with rare characters or special tokens, the library gets the whole text.
-    """
-
-    def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        spec = json.loads(tokenizer)
-        splits = spec["pre_tokenizer"] or {}
-        self.usual = spec["normalizer"] is None and all(splits.get(name) == value for name, value in _SPLITS.items())
-        self.special = re.compile("|".join(re.escape(x["content"]) for x in spec["added_tokens"]) or r"(?!)")
-        size = max([*self.tokenizer.get_vocab(with_added_tokens=True).values(), END_ID]) + 1
-        self.size, self.dtype = size, np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.line_end = self._whole(["\n"])[0]
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, self.dtype).tobytes() for one in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of new pieces. Words are encoded many at a time, with a line end between them."""
-        words = [piece for piece in pieces if piece[-1].isalpha() and piece[0] != "'"]
-        others = list(pieces.difference(words))
-        self.known.update(zip(others, self._whole(others), strict=True))
-        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
-        line_end = np.frombuffer(self.line_end, self.dtype)[0]
-        for group, data in zip(groups, self._whole(["\n".join(group) for group in groups]), strict=True):
-            ends = np.flatnonzero(np.frombuffer(data, self.dtype) == line_end) * self.dtype.itemsize
-            begins = [0, *(ends + self.dtype.itemsize).tolist()]
-            for word, begin, end in zip(group, begins, [*ends.tolist(), len(data)], strict=True):
-                self.known[word] = data[begin:end]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        simple = [self.usual and not UNCOMMON.search(x) and not ("<" in x and self.special.search(x)) for x in texts]
-        split = [_PIECE.findall(text) if easy else [] for text, easy in zip(texts, simple, strict=True)]
-        seen = set().union(*split)
-        if len(self.known) > KNOWN_PIECES:  # common pieces are in every chunk
-            self.known = {piece: ids for piece, ids in self.known.items() if piece in seen}
-        if new := seen - self.known.keys():
-            self._learn(new)
-        get = self.known.__getitem__
-        rare = iter(self._whole([text for text, easy in zip(texts, simple, strict=True) if not easy]))
-        return [b"".join(map(get, pieces)) if easy else next(rare) for pieces, easy in zip(split, simple, strict=True)]
-
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> Encoder:
-    return Encoder(tokenizer)
+    return Encoder(tokenizer, END_ID)
 
 
 def _tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -108,11 +47,10 @@ def _tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder, pack = _encoder(tokenizer), zstandard.ZstdCompressor(1)
         end = np.array([END_ID], encoder.dtype).tobytes()
         total = np.zeros(encoder.size, np.int64)
-        gc.disable()  # it would walk over the remembered pieces time and again
         for batch in batches:
             begin = 0
             for texts in chunks(batch["text"]):
-                ids = [x + end for x in encoder.encode([t or "" for t in texts.to_pylist()])]
+                ids = [x + end for x in encoder.encode(texts)]
                 total += np.bincount(np.frombuffer(b"".join(ids), encoder.dtype), minlength=len(total))
                 none = pa.nulls(len(ids), pa.int64())
                 sizes = pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64())
@@ -120,7 +58,6 @@ def _tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
                 doc_id = batch["doc_id"].slice(begin, len(ids))
                 yield pa.RecordBatch.from_arrays([doc_id, sizes, packed, none, none], schema=schema)
                 begin += len(ids)
-        gc.enable()
         seen = np.flatnonzero(total)
         none = pa.nulls(len(seen), pa.int64())
         yield pa.RecordBatch.from_arrays(

@@ -225,7 +225,7 @@ def test_encoder_cuts_only_where_the_tokenizer_does():
     parts = [" ", "  ", "\n", "\t", "'", "'s", "don't", "ab", "É", "中", "3", ".", ",\n", "_", "\x1c", "<|endoftext|>", " "]
     texts = ["".join(random.Random(i).choices(parts, k=12)) for i in range(3000)]
     ids = [x.ids for x in own.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == ids
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(pa.array(texts))] == ids
 
 
 def test_other_kinds_of_tokenizers_get_whole_texts():
@@ -234,7 +234,7 @@ def test_other_kinds_of_tokenizers_get_whole_texts():
         encoder = token_files.Encoder(file.read())
     texts = ["", "One  TWO\n", "it's <|endoftext|> é"]
     ids = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == ids
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(pa.array(texts))] == ids
 
 
 def test_languages_of_unseen_texts(spark, docs, empty):

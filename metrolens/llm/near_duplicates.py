@@ -34,7 +34,8 @@ MIN_SIMILARITY = 0.8
 TABLES = 30
 MINIMA = 6
 SHORT, MIDDLE = 12, 15
-LEADERS = 4  # of a key in the second round; each further round has so many times more
+LEADERS = 12  # of a key in the second round; each further round has so many times more
+SHINGLE = np.dtype("<u4")  # as texts are compared; a chance match among four billion hashes can only add to a similarity
 KEPT = 32  # shingles expected under a table's limit; fewer than six come under it about once in 10**8 texts
 
 _random = np.random.default_rng(8)
@@ -118,10 +119,11 @@ def aligned(a: np.ndarray, b: np.ndarray) -> float:
 
     Exact from 0.8 on; below, it may be too low. Bit i of ``row`` is 0 where the longest common subsequence grows.
     """
-    same = np.flatnonzero(a[: len(b)] != b[: len(a)])
-    head = int(same[0]) if len(same) else min(len(a), len(b))
-    total = len(a) + len(b)
-    a, b = a[head:], b[head:]
+    total, ends = len(a) + len(b), 0
+    for _ in range(2):  # equal beginnings, then equal ends
+        other = np.flatnonzero(a[: len(b)] != b[: len(a)])
+        same = int(other[0]) if len(other) else min(len(a), len(b))
+        a, b, ends = a[same:][::-1], b[same:][::-1], ends + same
     band = int(total * (1 - 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY))) + 1
     where: dict[int, int] = {}
     for i, x in enumerate(a.tolist()):
@@ -132,20 +134,19 @@ def aligned(a: np.ndarray, b: np.ndarray) -> float:
         if (hit := where.get(x)) and (hit := hit & (window << j - band if j > band else window >> band - j)):
             step = row & hit
             row = (row + step | row - step) & full
-    common = head + len(a) - row.bit_count()
+    common = ends + len(a) - row.bit_count()
     return common / (total - common) if total else 1.0
 
 
 @F.arrow_udf(DoubleType())
 def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    out: list[float] = []
-    begin = 0
-    for part in chunks(left):
-        a, a_cuts = hash_shingles(*hash_words(part))
-        for i in range(len(part)):
-            b, _ = hash_shingles(*hash_words(right.slice(begin + i, 1)))
-            out.append(aligned(a[a_cuts[i] : a_cuts[i + 1]], b))
-        begin += len(part)
+    """Similarity of texts given as bytes of shingles; 0 where they have too few shingles in common for ``MIN_SIMILARITY``."""
+    out = []
+    for x, y in zip(left, right, strict=True):
+        a, b = np.frombuffer(x.as_py(), SHINGLE), np.frombuffer(y.as_py(), SHINGLE)
+        some, others = set(a.tolist()), set(b.tolist())
+        common = len(some & others) + min(len(a) - len(some), len(b) - len(others))
+        out.append(aligned(a, b) if common >= MIN_SIMILARITY * (len(a) + len(b) - common) else 0.0)
     return pa.array(out, pa.float64())
 
 
@@ -163,8 +164,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``u, v`` of text keys whose texts are similar enough."""
     return (
-        pairs.join(texts.select(F.col("text_key").alias("u"), F.col("text").alias("a")), "u")
-        .join(texts.select(F.col("text_key").alias("v"), F.col("text").alias("b")), "v")
+        pairs.join(texts.select(F.col("text_key").alias("u"), F.col("shingles").alias("a")), "u")
+        .join(texts.select(F.col("text_key").alias("v"), F.col("shingles").alias("b")), "v")
         .where(similarity("a", "b") >= MIN_SIMILARITY)
         .select("u", "v")
         .checkpoint()
@@ -179,19 +180,30 @@ def _roots(links: DataFrame) -> DataFrame:
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text in their order, as bytes."""
     for batch in batches:
         begin = 0
         for texts in chunks(batch["text"]):
             shingles, cuts = hash_shingles(*hash_words(texts))
-            doc = np.repeat(np.arange(len(texts)), np.diff(cuts))
-            keys = batch["text_key"].slice(begin, len(texts)).take(pa.array(doc))
+            data = (shingles >> np.uint64(32)).astype(SHINGLE).tobytes()
+            held = [data[SHINGLE.itemsize * a : SHINGLE.itemsize * b] for a, b in zip(cuts, cuts[1:])]
+            keys = batch["text_key"].slice(begin, len(texts))
             begin += len(texts)
-            yield pa.RecordBatch.from_arrays([keys, pa.array(label_occurrences(shingles, doc).view(np.int64))], ["text_key", "shingle"])
+            yield pa.RecordBatch.from_arrays([keys, pa.array(held, pa.binary())], ["text_key", "shingles"])
+
+
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of a text, which tells the first, second and later occurrences apart."""
+    for batch in batches:
+        for key, held in zip(batch["text_key"], batch["shingles"], strict=True):
+            shingles = np.frombuffer(held.as_py(), SHINGLE).astype(np.uint64)
+            labels = label_occurrences(shingles, np.zeros(len(shingles), np.int64))
+            yield pa.RecordBatch.from_arrays([pa.repeat(key, len(labels)), pa.array(labels.view(np.int64))], ["text_key", "shingle"])
 
 
 def _own_shingles(texts: DataFrame) -> DataFrame:
     """``text_key`` and ``own``, the number of shingles that no other of the ``texts`` has; none if there are none."""
-    held = texts.select("text_key", "text").mapInArrow(_shingles, "text_key binary, shingle bigint")
+    held = texts.select("text_key", "shingles").mapInArrow(_labelled, "text_key binary, shingle bigint")
     once = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("text_key")).where("n = 1")
     return once.groupBy("text_key").agg(F.count(F.lit(1)).alias("own"))
 
@@ -280,7 +292,7 @@ def _classes(docs: DataFrame) -> DataFrame:
     ends = pairs.select(F.col("u").alias("text_key")).union(pairs.select("v")).distinct()
     wanted = texts.join(ends, "text_key").select("text_key", "one.*")
     full = rows.join(wanted, ["row_key", "row_check"]).groupBy("text_key").agg(F.min("text").alias("text"))
-    full = full.checkpoint()
+    full = full.mapInArrow(_shingles, "text_key binary, shingles binary").checkpoint()
     rest = held.where("n > 3").join(leaders, "key").where("text_key not in (hub, other)").select("key", "text_key", "size")
     roots = _join_rest(rest, _roots(_linked(pairs, full)), pairs, full)
     return (

@@ -13,7 +13,8 @@ Copies collapse to one text first. A key may still be held by a third of the tex
 First each meets two leaders of the key: the one that shares most keys with others (in a group of edited copies usually the
 original) and one picked by a hash per key. Later rounds take ever more leaders among the rest, until any two texts of a key
 were compared or are in one class already. Groups of copies join early, so their pairs grow in proportion to the texts. Only
-texts that share keys but stay apart, such as forms filled in differently, are all compared with each other.
+texts that share keys but stay apart, such as forms filled in differently, are all compared with each other. The number of
+shingles that two texts have in common bounds their similarity, so most such pairs need no alignment.
 """
 
 from __future__ import annotations

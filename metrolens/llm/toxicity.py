@@ -26,7 +26,6 @@ from metrolens.llm.tables import read_table
 from metrolens.llm.words import chunks, hash_words, utf8
 
 FIT_DOCS = 20_000
-MAX_WORDS = 10_000
 MIN_RATE = 4
 STEPS, HOLD = 400, 0.02  # of the regression; HOLD ties weights to where they start
 THRESHOLD = 0.5
@@ -169,7 +168,7 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, letters: LetterModel, fi
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``), of which nulls don't count.
 
     A word is kept if toxic documents hold it ``MIN_RATE`` times as often as others and its likelihood ratio is beyond what
-    chance gives among that many words, up to ``MAX_WORDS``.
+    chance gives among that many words. The sample bounds their number.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +205,7 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, letters: LetterModel, fi
     telling = counts.select("word", "toxic", "other", ratio.alias("ratio"))
     rate = (F.col("toxic") + 0.5) * (n_other + 1) / ((F.col("other") + 0.5) * (n_toxic + 1))
     telling = telling.where((rate >= MIN_RATE) & (F.col("ratio") > 2 * float(np.log(max(counts.count(), 2)))))
-    rows = telling.orderBy(F.desc("ratio"), "word").limit(MAX_WORDS).toPandas()
+    rows = telling.toPandas()
     p, q = (rows.toxic.to_numpy(float) + 0.5) / (n_toxic + 1), (rows.other.to_numpy(float) + 0.5) / (n_other + 1)
     words = rows.word.to_numpy(np.int64).view(np.uint64)
     model = ToxicWords(words, np.log(p / q), float(np.log((n_toxic + 0.5) / (n_other + 0.5))))

@@ -74,6 +74,16 @@ class LineRuns:
         return lines.join(repeated, KEY).where("old or holder > first").select(*lines.columns)
 
 
+def without_lines(text: Column, dropped: Column) -> Column:
+    """``text`` without the lines of these numbers, from 0. Time is in proportion to the lines."""
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]  # in an array of one, the text is split only once
+
+
 def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """``docs`` with repeated lines gone from ``text``, and the new columns ``n_lines`` (before) and ``n_dropped``.
 
@@ -98,14 +108,13 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     numbers = reduce(DataFrame.unionByName, dropped).groupBy("holder", "text_hash")
     numbers = numbers.agg(F.collect_set("line_number").alias("dropped"))
 
-    all_lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    kept = without_lines(F.col("text"), F.col("dropped"))
     old = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     whole = docs.select(F.struct(*old).alias("row"), text.alias("text"), *row).join(numbers, ["holder", "text_hash"], "left")
     return whole.select(
         *(F.col("row")[c].alias(c) for c in old if c != "text"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.size(all_lines).cast("bigint").alias("n_lines"),
+        F.size(F.split("text", "\n")).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
     )
 

@@ -268,6 +268,13 @@ def test_repeated_lines_stay_in_the_first_document(docs, rows, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_texts_of_very_many_repeated_lines(spark):
+    many = [f"line number {i}" for i in range(60_000)]
+    rows = [(1, "\n".join(many), "en", "a"), (2, "\n".join(["own first line", *many, "short"]), "en", "a")]
+    got = lines.drop_repeated_lines(table(spark, rows)).select("doc_id", "text", "n_dropped").collect()
+    assert {tuple(r) for r in got} == {(1, rows[0][1], 0), (2, "own first line\nshort", 60_000)}
+
+
 def test_toxic_words_are_found_in_disguise(spark, docs, empty):
     # The insults and their disguises are made up for the test.
     made = [(i, prose(i, 40) + (" you idiot moron loser" if i % 5 == 0 else ""), "en", "s") for i in range(400)]

@@ -98,7 +98,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     parts = [i / batches for i in range(1, batches)]
     bounds = docs.approxQuantile("doc_id", parts, 0.01) if parts else []
     batch = reduce(lambda a, b: a + b, [(F.col("holder") > b).cast("int") for b in sorted(set(bounds))], F.lit(0))
-    lines = docs.select(*row, F.posexplode(F.split(text, "\n")).alias("line_number", "line"))
+    hashed = docs.select(*row, text.alias("text"))  # before the lines part, so that a text is hashed once and not for each line
+    lines = hashed.select("holder", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.char_length("line") >= MIN_CHARS)
     lines = lines.select("holder", "text_hash", "line_number", *line_key(F.col("line")), batch.alias("batch"))
     lines = stored(lines, "lines")

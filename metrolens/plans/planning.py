@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.config import DEFAULT, Config
-from metrolens.operators import activity, balance, graph, medians, names, network, periods, planning, rebalancing, zones
+from metrolens.operators import activity, balance, fare_changes, graph, medians, names, network, periods, planning, rebalancing, zones
 from metrolens.plans import tables
 from metrolens.session import job_dir, saved
 from metrolens.sources.feeds import STATION_FEED
@@ -34,6 +34,10 @@ def fare_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return read_table(spark, f"{out}/revenue")
 
 
+def fare_change_response(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    return fare_changes.fare_change_response(tables.od(spark, data_dir, cfg), reference(spark, data_dir, "fares"), cfg)
+
+
 def fleet_plan(
     spark: SparkSession, data_dir: str, fleet: int = 1000, out_dir: str | None = None, cfg: Config = DEFAULT
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from metrolens.operators import names, planning
+from metrolens.operators import fare_changes, names, planning
 from metrolens.plans import dashboard, tables
 from metrolens.plans import planning as jobs
 from tests.compare import assert_same
@@ -14,6 +14,7 @@ from tests.compare import assert_same
 CASES = [
     (jobs.corridor_reliability, planning.CORRIDOR_RELIABILITY_SQL),
     (jobs.fare_revenue, planning.FARE_REVENUE_SQL),
+    (jobs.fare_change_response, fare_changes.FARE_CHANGE_RESPONSE_SQL),
     (jobs.holiday_effect, planning.HOLIDAY_EFFECT_SQL),
     (jobs.delivery_schedule, planning.DELIVERY_SCHEDULE_SQL),
 ]

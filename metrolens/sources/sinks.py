@@ -9,18 +9,42 @@ partial file behind.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+OPEN_FILES = 256
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write up to ``OPEN_FILES`` partitions side by side, unless the session has a bound of its own.
+
+    By default a task sorts its rows by partition first, which takes memory or spills in proportion to them. A task with
+    more partitions still sorts the rows of the rest.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    own = spark.conf.get(setting, None)
+    if own is None:
+        spark.conf.set(setting, OPEN_FILES)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(setting)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    with unsorted_writes(df.sparkSession):
+        writer.save(path)
 
 
 def gathered(df: DataFrame, column: str) -> DataFrame:
@@ -37,13 +61,9 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions that ``df`` holds rows for; others stay as they are."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format("parquet")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format("parquet")
+    with unsorted_writes(df.sparkSession):
+        writer.partitionBy(*partition_by).save(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import datetime
 import tempfile
+import time
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from metrolens.plans import corrections
@@ -64,3 +67,22 @@ def test_counts_up_to_the_bigint_limit_are_valid(spark):
 
     rows = spark.createDataFrame([(9.1e18,), (2.0**63,), (float("inf"),), (1.5,)], "r double")
     assert [r[0] for r in rows.select(whole_count(F.col("r"))).collect()] == [True, False, False, False]
+
+
+def test_partitions_are_written_while_rows_still_arrive(spark):
+    """A task that first sorted its rows by partition would hold all of them before it writes any."""
+    for write in (sinks.write_table, sinks.replace_partitions):
+        path = tempfile.mkdtemp(prefix="side-by-side-") + "/facts"
+
+        def rows(batches, path=path):
+            for _ in batches:
+                for _ in range(2):  # the end of a batch is sent with the next one
+                    yield pd.DataFrame({"text": ["x" * 1000] * 5000, "day": [1, 2] * 2500})
+                end = time.time() + 20
+                while not (begun := any(Path(path).rglob("day=*"))) and time.time() < end:
+                    time.sleep(0.1)
+                yield pd.DataFrame({"text": ["begun" if begun else "waiting"], "day": [1]})
+
+        write(spark.range(1).coalesce(1).mapInPandas(rows, "text string, day int"), path, ["day"])
+        stored = sinks.read_table(spark, path)
+        assert stored.count() == 10_001 and stored.where("text = 'begun'").count() == 1

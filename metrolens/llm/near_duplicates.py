@@ -13,8 +13,9 @@ Copies collapse to one text first. A key may still be held by a third of the tex
 First each meets two leaders of the key: the one that shares most keys with others (in a group of edited copies usually the
 original) and one picked by a hash per key. Later rounds take ever more leaders among the rest, until any two texts of a key
 were compared or are in one class already. Groups of copies join early, so their pairs grow in proportion to the texts. Only
-texts that share keys but stay apart, such as forms filled in differently, are all compared with each other. The number of
-shingles that two texts have in common bounds their similarity, so most such pairs need no alignment.
+texts that share keys but stay apart, such as forms filled in differently, go further. Those that share a shingle which few
+others have are paired by it. Any other two texts can't match such shingles, so they are compared only if the rest of their
+shingles suffice for a similarity of 0.8. Heavily edited copies of one text thus meet only if they have edits in common.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ MIN_SIMILARITY = 0.8
 TABLES = 30
 MINIMA = 6
 SHORT, MIDDLE = 12, 15
+FEW = 8  # texts at most that have a shingle by which they are paired
 LEADERS = 12  # of a key in the second round; each further round has so many times more
 SHINGLE = np.dtype("<u4")  # as texts are compared; a chance match among four billion hashes can only add to a similarity
 KEPT = 32  # shingles expected under a table's limit; fewer than six come under it about once in 10**8 texts
@@ -202,11 +204,24 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.repeat(key, len(labels)), pa.array(labels.view(np.int64))], ["text_key", "shingle"])
 
 
-def _own_shingles(texts: DataFrame) -> DataFrame:
-    """``text_key`` and ``own``, the number of shingles that no other of the ``texts`` has; none if there are none."""
+def _few_holders(texts: DataFrame) -> DataFrame:
+    """``holders``, the keys of the texts that have a shingle, for every shingle that at most ``FEW`` of the ``texts`` have."""
     held = texts.select("text_key", "shingles").mapInArrow(_labelled, "text_key binary, shingle bigint")
-    once = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("text_key")).where("n = 1")
-    return once.groupBy("text_key").agg(F.count(F.lit(1)).alias("own"))
+    few = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= FEW).select("shingle")
+    return held.join(few, "shingle").groupBy("shingle").agg(F.collect_list("text_key").alias("holders")).select("holders").checkpoint()
+
+
+def _pairs_of_few(holders: DataFrame, rest: DataFrame) -> DataFrame:
+    """The pairs ``u, v`` of texts in different classes that share both a key in ``rest`` and a shingle in ``holders``."""
+    ends = holders.where(F.size("holders") > 1).select(F.explode("holders").alias("u"), "holders")
+    pairs = ends.select("u", F.explode("holders").alias("v")).where("u < v").distinct()
+    keys = rest.groupBy("text_key").agg(F.first("root").alias("root"), F.collect_list("key").alias("keys"))
+    return (
+        pairs.join(keys.withColumnRenamed("text_key", "u"), "u")
+        .join(keys.select(F.col("text_key").alias("v"), F.col("root").alias("root_1"), F.col("keys").alias("keys_1")), "v")
+        .where((F.col("root") != F.col("root_1")) & F.arrays_overlap("keys", "keys_1"))
+        .select("u", "v")
+    )
 
 
 def _at_most(matched: Column, size: Column, other: Column) -> Column:
@@ -227,18 +242,28 @@ def _apart(held: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.where(_at_most(F.col("common"), F.col("size"), F.col("smallest")) >= MIN_SIMILARITY).drop("smallest").checkpoint()
 
 
+def _joined(roots: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``roots`` after the classes of similar ``pairs`` became one."""
+    links = _linked(pairs, texts)
+    return roots if links.isEmpty() else _roots(links.union(roots.select("text_key", "root")))
+
+
 def _join_rest(held: DataFrame, roots: DataFrame, compared: DataFrame, texts: DataFrame) -> DataFrame:
     """``roots`` after all texts that share a key in ``held`` were compared, except within classes.
 
-    A leader has met all others of its key and leaves it. The last round of a key makes all its texts leaders. Shingles that
-    only one text has can't be matched, which bounds the similarity of a pair; those bounded below 0.8 needn't be aligned.
+    First, texts that share a shingle of few texts are compared. Later pairs can't match such shingles, which bounds their
+    similarity; those bounded below 0.8 are left out. A leader has met all others of its key and leaves it. The last round of
+    a key makes all its texts leaders.
     """
     columns = ["key", "text_key", "size", "common"]
     rest, leaders = _apart(held.withColumn("common", F.col("size")), roots), LEADERS
     if not rest.isEmpty():
-        own = _own_shingles(texts.join(rest.select("text_key").distinct(), "text_key"))
-        common = F.col("size") - F.coalesce("own", F.lit(0))
-        rest = _apart(rest.drop("common", "root", "n").join(own, "text_key", "left").withColumn("common", common).select(columns), roots)
+        holders = _few_holders(texts.join(rest.select("text_key").distinct(), "text_key"))
+        pairs = _pairs_of_few(holders, rest).join(compared, ["u", "v"], "left_anti").checkpoint()
+        roots, compared = _joined(roots, pairs, texts), compared.union(pairs)
+        few = holders.select(F.explode("holders").alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("few"))
+        common = F.col("size") - F.coalesce("few", F.lit(0))
+        rest = _apart(rest.drop("common", "root", "n").join(few, "text_key", "left").withColumn("common", common).select(columns), roots)
     while not rest.isEmpty():
         leads = F.pmod(F.xxhash64("text_key"), F.lit(1 << 30)) * F.col("n") < leaders * (1 << 30)
         first = rest.where(leads).select("key", *(F.col(c).alias(f"{c}_1") for c in ("text_key", "root", "size", "common")))
@@ -251,10 +276,7 @@ def _join_rest(held: DataFrame, roots: DataFrame, compared: DataFrame, texts: Da
             .join(compared, ["u", "v"], "left_anti")
             .checkpoint()
         )
-        links = _linked(pairs, texts)
-        if not links.isEmpty():
-            roots = _roots(links.union(roots.select("text_key", "root")))
-        compared = compared.union(pairs)
+        roots, compared = _joined(roots, pairs, texts), compared.union(pairs)
         rest = _apart(rest.where(~leads).select(columns), roots)
         leaders *= LEADERS
     return roots

@@ -126,6 +126,26 @@ def test_near_duplicates_within_a_group_from_one_template(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(120)}
 
 
+def test_heavily_edited_copies_meet_only_if_they_share_edits(spark, monkeypatch):
+    template = prose(6, 150).split()
+    made = []
+    for i in range(120):  # each text has two edits in common with three others, and three of its own
+        slots = random.Random(i // 4).sample(range(30), 14)
+        slots, own = slots[:2], slots[2 + i % 4 * 3 :][:3]
+        words = {5 * s: f"group{i // 4}" for s in slots} | {5 * s: f"own{i}" for s in own}
+        made.append((i, " ".join(words.get(n, w) for n, w in enumerate(template)), "en", "a"))
+    compared, linked = [], near_duplicates._linked
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return linked(pairs, texts)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    got = near_duplicates.near_duplicate_classes(table(spark, made)).collect()
+    assert len({r.class_id for r in got}) == 120
+    assert sum(compared[1:]) <= 30 * 6, compared  # after the leaders of each key
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(60):

@@ -2,7 +2,8 @@
 
 Every scorecard is one row per station. They all read the same per-station statistics,
 which ``station_stats`` computes in a single grouped pass over activity cells with
-conditional aggregates; Catalyst drops the aggregates a query does not use. Averages run
+conditional aggregates; Catalyst drops the aggregates a query does not use. A job that needs
+several scorecards saves these statistics and passes them as ``stats``. Averages run
 over the cells that exist: an absent cell is not a zero.
 """
 
@@ -69,9 +70,10 @@ def hotspot_values(stats: DataFrame) -> DataFrame:
     )
 
 
-def pickup_hotspots(activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def pickup_hotspots(activity: DataFrame, cfg: Config = DEFAULT, stats: DataFrame | None = None) -> DataFrame:
     """Stations ranked by mean activity in peak hours, where waiting vehicles find most pickups."""
-    return with_position(hotspot_values(station_stats(activity, cfg)), [F.desc("peak_load"), F.asc("station")])
+    stats = station_stats(activity, cfg) if stats is None else stats
+    return with_position(hotspot_values(stats), [F.desc("peak_load"), F.asc("station")])
 
 
 def zone_values(stats: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -87,9 +89,10 @@ def zone_values(stats: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return out.withColumn("category", category)
 
 
-def directionality(activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def directionality(activity: DataFrame, cfg: Config = DEFAULT, stats: DataFrame | None = None) -> DataFrame:
     """Residential zone, office zone or mixed, from evening over morning activity."""
-    return with_position(zone_values(station_stats(activity, cfg), cfg), [F.desc("dir_ratio"), F.asc("station")])
+    stats = station_stats(activity, cfg) if stats is None else stats
+    return with_position(zone_values(stats, cfg), [F.desc("dir_ratio"), F.asc("station")])
 
 
 def risk_values(stats: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -109,11 +112,10 @@ def risk_values(stats: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return out.withColumn("risk", risk)
 
 
-def pickup_risk(activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def pickup_risk(activity: DataFrame, cfg: Config = DEFAULT, stats: DataFrame | None = None) -> DataFrame:
     """How sharply peak activity exceeds off-peak activity, labelled High, Medium or Low."""
-    return with_position(
-        risk_values(station_stats(activity, cfg), cfg), [F.desc_nulls_last("peakness"), F.asc("station")]
-    )
+    stats = station_stats(activity, cfg) if stats is None else stats
+    return with_position(risk_values(stats, cfg), [F.desc_nulls_last("peakness"), F.asc("station")])
 
 
 def weekend_values(stats: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -146,9 +148,10 @@ def weekend_values(stats: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return base.withColumn("wis", wis)
 
 
-def weekend_intensity(activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def weekend_intensity(activity: DataFrame, cfg: Config = DEFAULT, stats: DataFrame | None = None) -> DataFrame:
     """Weekend intensity per station, ranked by the blended score."""
-    return with_position(weekend_values(station_stats(activity, cfg), cfg), [F.desc("wis"), F.asc("station")])
+    stats = station_stats(activity, cfg) if stats is None else stats
+    return with_position(weekend_values(stats, cfg), [F.desc("wis"), F.asc("station")])
 
 
 def trip_length_proxy(od: DataFrame) -> DataFrame:
@@ -193,9 +196,11 @@ def revenue_values(st: DataFrame, od: DataFrame, stats: DataFrame, cfg: Config =
     return joined.withColumn("score", score)
 
 
-def revenue_score(st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def revenue_score(
+    st: DataFrame, od: DataFrame, activity: DataFrame, cfg: Config = DEFAULT, stats: DataFrame | None = None
+) -> DataFrame:
     """Revenue opportunity per station of the station feed, ranked."""
-    stats = saved(station_stats(activity, cfg))
+    stats = saved(station_stats(activity, cfg)) if stats is None else stats
     return with_position(revenue_values(st, od, stats, cfg), [F.desc("score"), F.asc("station")])
 
 

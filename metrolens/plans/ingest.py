@@ -17,7 +17,7 @@ from metrolens.operators import activity as act
 from metrolens.operators import network, profiles, scores
 from metrolens.operators.names import both_feeds
 from metrolens.plans import tables
-from metrolens.session import job_dir
+from metrolens.session import job_dir, saved
 from metrolens.sources.feeds import (
     CLEAN_OD_COLUMNS,
     CLEAN_STATION_COLUMNS,
@@ -149,8 +149,9 @@ def publish_text_files(
 def publish(spark: SparkSession, raw_od: DataFrame, raw_station: DataFrame, out: str, cfg: Config = DEFAULT) -> DataFrame:
     """Validate both raw feeds into clean tables below ``out`` and write every result of the dashboard from them.
 
-    Station activity is written once and the results read it back, so none recomputes the scan of the OD feed. Each result
-    replaces its earlier table. Returns one row per result with the number of rows written.
+    Station activity, its statistics and the totals per corridor and per day are computed once, and all other results are made
+    from them instead of the feeds' rows. Each result replaces its earlier table. Returns one row per result with the number of
+    rows written.
     """
     od_all = ingest_od(spark, raw_od, f"{out}/clean/od_hourly", f"{out}/quarantine/od_hourly")
     st_all = ingest_station(spark, raw_station, f"{out}/clean/station_hourly", f"{out}/quarantine/station_hourly")
@@ -158,20 +159,27 @@ def publish(spark: SparkSession, raw_od: DataFrame, raw_station: DataFrame, out:
     st = window_rows(st_all, cfg).drop("source_file", "loaded_at")
     write_table(act.station_activity(od, with_departures=True), f"{out}/station_activity")
     activity = read_table(spark, f"{out}/station_activity")
-    profile = profiles.hourly_share_profile(activity.drop("dep_sum", "dep_rows"))
-    write_table(profile, f"{out}/results/hourly_share_profile")
-    profile = read_table(spark, f"{out}/results/hourly_share_profile")
+    totals = {
+        "hourly_share_profile": profiles.hourly_share_profile(activity.drop("dep_sum", "dep_rows")),
+        "od_corridors": network.od_corridors(od),
+        "station_trend": network.station_trend(st),
+    }
+    for name, df in totals.items():
+        write_table(df, f"{out}/results/{name}")
+    profile, corridors, trend = (read_table(spark, f"{out}/results/{name}") for name in totals)
+    corridors, trend = corridors.withColumnRenamed("total", "ridership"), trend.withColumnRenamed("total", "ridership")
+    stats = saved(scores.station_stats(activity, cfg))
     results = {
         "hourly_share_profile": None,
         "station_peak_order": profiles.station_peak_order(profile, cfg),
-        "pickup_hotspots": scores.pickup_hotspots(activity, cfg),
-        "directionality": scores.directionality(activity, cfg),
-        "pickup_risk": scores.pickup_risk(activity, cfg),
-        "weekend_intensity": scores.weekend_intensity(activity, cfg),
-        "revenue_score": scores.revenue_score(st, od, activity, cfg),
-        "linked_stations": network.linked_stations(od),
-        "od_corridors": network.od_corridors(od),
-        "station_trend": network.station_trend(st),
+        "pickup_hotspots": scores.pickup_hotspots(activity, cfg, stats),
+        "directionality": scores.directionality(activity, cfg, stats),
+        "pickup_risk": scores.pickup_risk(activity, cfg, stats),
+        "weekend_intensity": scores.weekend_intensity(activity, cfg, stats),
+        "revenue_score": scores.revenue_score(trend, od, activity, cfg, stats),
+        "linked_stations": network.linked_stations(corridors),
+        "od_corridors": None,
+        "station_trend": None,
     }
     counts = []
     for name, df in results.items():

@@ -232,17 +232,49 @@ def test_delivery_completeness_counts_files_per_region_and_day(spark, sf001):
         assert r.complete == (e[0] > 0)
 
 
-def test_publishing_reads_each_raw_feed_once(spark, sf0001, tmp_path):
-    read = {name: spark.sparkContext.accumulator(0) for name in ("od", "station")}
+def counted(df, rows):
+    """``df``, adding to the accumulator ``rows`` each time one of its rows is computed."""
 
-    def counted(raw, rows):
-        def run(batches):
-            for batch in batches:
-                rows.add(batch.num_rows)
-                yield batch
+    def run(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
 
-        return raw.mapInArrow(run, raw.schema)
+    return df.mapInArrow(run, df.schema)
 
+
+def test_publishing_reads_each_raw_feed_once(spark, sf0001, tmp_path):
+    read = {name: spark.sparkContext.accumulator(0) for name in ("od", "station")}
     feeds = {"od": tables.raw_od(spark, sf0001), "station": tables.raw_station(spark, sf0001)}
     ingest.publish(spark, counted(feeds["od"], read["od"]), counted(feeds["station"], read["station"]), str(tmp_path))
     assert {name: rows.value for name, rows in read.items()} == {name: feed.count() for name, feed in feeds.items()}
+
+
+def test_published_results_share_totals_and_equal_those_from_rows(spark, tmp_path, monkeypatch):
+    # Made-up rows: repeats, a self-trip, zero counts, and missing or empty fields.
+    from metrolens.operators import activity as act
+    from metrolens.operators import network, scores
+    from metrolens.sources.feeds import clean_od, clean_station, window_rows
+    from tests.test_golden import OD_ROWS, STATION_ROWS, raw_od_frame, raw_station_frame
+
+    odd = [(None, 8, "A", "B", 1.0), ("2025-08-01", None, "A", "B", 1.0), ("2025-08-01", 8, None, "", 1.0)]
+    raw_od = raw_od_frame(spark, OD_ROWS + OD_ROWS[1:4] + odd)
+    raw_st = raw_station_frame(spark, STATION_ROWS + STATION_ROWS[1:4] + [("2025-08-01", None, "A", 3.0), ("2025-08-01", 8, None, 3.0)])
+    od, st = (window_rows(clean).drop("source_file", "loaded_at") for clean in (clean_od(raw_od), clean_station(raw_st)))
+    read = {"to_station" in df.columns: spark.sparkContext.accumulator(0) for df in (od, st)}
+    monkeypatch.setattr(ingest, "window_rows", lambda df, cfg: counted(window_rows(df, cfg), read["to_station" in df.columns]))
+    ingest.publish(spark, raw_od, raw_st, str(tmp_path))
+    assert (read[True].value, read[False].value) == (2 * od.count(), st.count())
+
+    activity = act.station_activity(od, with_departures=True)
+    for name, expected in {
+        "pickup_hotspots": scores.pickup_hotspots(activity),
+        "directionality": scores.directionality(activity),
+        "pickup_risk": scores.pickup_risk(activity),
+        "weekend_intensity": scores.weekend_intensity(activity),
+        "revenue_score": scores.revenue_score(st, od, activity),
+        "linked_stations": network.linked_stations(od),
+        "od_corridors": network.od_corridors(od),
+        "station_trend": network.station_trend(st),
+    }.items():
+        assert rows(read_table(spark, f"{tmp_path}/results/{name}").select(*expected.columns)) == rows(expected), name

duplicate_od_rows: group only rows whose contents occur again

Symptom: The search for repeated rows spilled to disk, because it kept nearly every whole row in memory in all three of its steps.
Evidence: With 8.5 million rows, 4 tasks at once and a 2 GB heap it spilled 741 MB (0.08 GB of input) and took 199 CPU seconds; a task held up to 436 MB. Only one row in ten has a content that occurs again.
Fix: Hashes of the contents are counted first. Only rows whose hash occurs again are then grouped and compared exactly.
Effect: at 1 GB of input CPU 1284 -> 567 s, shuffle 6.62 -> 4.50 GB, spill 1.29 -> 0.00 GB, read 0.29 -> 0.58 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 1208 -> 537 MB; at 6 GB of input CPU 6871 -> 2462 s, shuffle 40.01 -> 27.06 GB, spill 10.45 -> 0.00 GB, read 1.75 -> 3.51 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 1251 -> 535 s, shuffle 6.00 -> 4.50 GB, spill 1.57 -> 0.00 GB, read 0.28 -> 0.55 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 885 -> 503 MB.

@@ -1,8 +1,8 @@
 """Feed health checks: rejected rows, duplicates, late deliveries, coverage and feed agreement.
 
 These answer "can today's numbers be trusted?" before anyone reads a scorecard. All are
-grouped aggregations or joins of per-key aggregates; none needs more than one shuffle per
-input.
+grouped aggregations or joins of per-key aggregates. Each needs one shuffle per input, except the
+search for repeated rows.
 """
 
 from __future__ import annotations
@@ -39,9 +39,18 @@ def invalid_row_counts(raw_od: DataFrame, raw_station: DataFrame) -> DataFrame:
 
 
 def duplicate_od_rows(raw_od: DataFrame) -> DataFrame:
-    """Raw OD contents held by two or more rows, with how many rows and files carry them."""
+    """Raw OD contents held by two or more rows, with how many rows and files carry them.
+
+    Most contents occur once, so grouping by content at once would keep nearly every whole row in memory. Instead the hashes of
+    the contents are counted, and only rows whose hash occurs again are grouped. Different contents with equal hashes stay apart.
+    """
+    content_hash = F.xxhash64(*_OD_CONTENT)
+    hashes = raw_od.groupBy(content_hash.alias("content_hash")).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = hashes.where(F.col("copies") >= 2).select("content_hash")
+    # A hash join, as a merge join would sort all rows.
+    candidates = raw_od.join(repeated.hint("shuffle_hash"), content_hash == F.col("content_hash"), "left_semi")
     return (
-        raw_od.groupBy(*_OD_CONTENT)
+        candidates.groupBy(*_OD_CONTENT)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files"))
         .where(F.col("copies") >= 2)
     )

@@ -278,3 +278,31 @@ def test_published_results_share_totals_and_equal_those_from_rows(spark, tmp_pat
         "station_trend": network.station_trend(st),
     }.items():
         assert rows(read_table(spark, f"{tmp_path}/results/{name}").select(*expected.columns)) == rows(expected), name
+
+
+def test_repeated_rows_are_compared_exactly(spark):
+    # Made-up rows: nulls are equal to each other, 0.0 to -0.0 and NaN to NaN; a moved null, a blank or another hour makes a difference.
+    import datetime
+
+    from metrolens.operators import quality
+    from metrolens.sources.feeds import RAW_OD_SCHEMA
+
+    t, nan = datetime.datetime(2025, 8, 2), float("nan")
+    contents = [
+        (("d", 8, "A", "B", 0.0, None), ("f1", "f1", "f2")),
+        (("d", 8, "A", "B", -0.0, None), ("f3",)),
+        (("d", 8, "A", "B", nan, "x"), ("f1", "f1")),
+        ((None,) * 6, ("f1", "f2")),
+        (("d", None, "A", None, 1.0, None), ("f1",)),
+        (("d", None, None, "A", 1.0, None), ("f1",)),
+        (("d", 8, "A", "B ", 0.0, None), ("f1",)),
+        (("d", 9, "A", "B", 0.0, None), ("f1",)),
+    ]
+    raw = spark.createDataFrame([(*content, f, t) for content, files in contents for f in files], RAW_OD_SCHEMA)
+    found = quality.duplicate_od_rows(raw).select("service_date", F.col("ridership").cast("string"), "copies", "files")
+    assert {(d, r and r.lstrip("-"), copies, files) for d, r, copies, files in found.collect()} == {
+        ("d", "0.0", 4, 3),
+        ("d", "NaN", 2, 1),
+        (None, None, 2, 2),
+    }
+    assert quality.duplicate_od_rows(raw.limit(0)).count() == 0

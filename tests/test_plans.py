@@ -54,3 +54,11 @@ def test_no_python_and_no_pairwise_join(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
+
+
+def test_repeated_rows_are_grouped_without_the_unique_ones(spark, sf001):
+    tree = plan_of(health.duplicate_od_rows(spark, sf001)).split("\n\n")[0]
+    # Whole rows are only grouped above the join that leaves out unique ones; below it hashes are counted.
+    above, below = tree.split("ShuffledHashJoin LeftSemi")
+    assert "Scan parquet" not in above and "SortMergeJoin" not in tree
+    assert below.count("HashAggregate") == 2
